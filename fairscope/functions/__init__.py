@@ -2,12 +2,17 @@
 
 from fairscope.functions.expressions import (
     CELLS,
+    WEIGHT,
     as_col,
     cell_count,
     high_risk,
     pct,
     ratio,
     month_start,
+    row_weight,
+    weighted_count,
+    weighted_mean,
 )
 
-__all__ = ["CELLS", "as_col", "cell_count", "high_risk", "pct", "ratio", "month_start"]
+__all__ = ["CELLS", "as_col", "cell_count", "high_risk", "pct", "ratio", "month_start", "WEIGHT",
+           "row_weight", "weighted_count", "weighted_mean"]

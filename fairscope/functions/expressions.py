@@ -37,12 +37,36 @@ def pct(numerator, denominator) -> Column:
     return ratio(numerator, denominator) * F.lit(100.0)
 
 
-def cell_count(actual: int, predicted: int, y="y", p="p", where: Column | None = None) -> Column:
-    """Number of rows in one confusion cell, optionally restricted by ``where``."""
+# Name of the optional row-weight column.  A summary table whose rows stand
+# for ``w`` identical input rows gives the same counts as the rows themselves,
+# which lets one scan feed many result tables.
+WEIGHT = "w"
+
+
+def row_weight(df) -> Column:
+    """The weight column of ``df`` if it has one, else 1 per row."""
+    return F.col(WEIGHT) if WEIGHT in df.columns else F.lit(1).cast("long")
+
+
+def weighted_count(w: Column, cond: Column | None = None) -> Column:
+    """Rows (sum of weights) satisfying ``cond``; 0 for an empty input."""
+    total = F.sum(w) if cond is None else F.sum(F.when(cond, w))
+    return F.coalesce(total, F.lit(0)).cast("long")
+
+
+def weighted_mean(value, w: Column) -> Column:
+    """Mean of the non-null values, each counted ``w`` times; NULL when there are none."""
+    v = as_col(value)
+    return F.try_divide(F.sum(v * w).cast("double"), F.sum(F.when(v.isNotNull(), w)).cast("double"))
+
+
+def cell_count(actual: int, predicted: int, y="y", p="p", where: Column | None = None,
+               w: Column | None = None) -> Column:
+    """Rows in one confusion cell, optionally restricted by ``where`` and weighted by ``w``."""
     cond = (as_col(y) == actual) & (as_col(p) == predicted)
     if where is not None:
         cond = cond & where
-    return F.count_if(cond)
+    return F.count_if(cond) if w is None else weighted_count(w, cond)
 
 
 def month_start(ts) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fairscope.functions import high_risk, pct
+from fairscope.functions import WEIGHT, high_risk, pct, row_weight, weighted_count
 from fairscope.spec import AuditSpec, COMPAS_SPEC
 
 # Display labels of the observed outcome, as the audit's figures print them.
@@ -69,6 +69,7 @@ def audit_view(df: DataFrame, spec: AuditSpec = COMPAS_SPEC, keep=(), require_ou
     s = F.col(spec.score)
     if isinstance(df.schema[spec.score].dataType, (T.DoubleType, T.FloatType)):
         s = F.nanvl(s, F.lit(None).cast("double"))
+    keep = [*keep, WEIGHT] if WEIGHT in df.columns and WEIGHT not in keep else list(keep)
     return filter_cohort(df, spec, require_outcome).select(
         *[F.col(c) for c in keep],
         F.col(spec.group),
@@ -126,6 +127,27 @@ def column_types(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def feature_null(df: DataFrame):
+    """True when any feature is NULL; a summary table may carry this flag precomputed."""
+    if "feature_null" in df.columns:
+        return F.col("feature_null")
+    return F.greatest(*[F.col(c).isNull().cast("int") for c in FEATURE_COLUMNS]) == 1
+
+
+def cohort_summary(df: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
+    """The cohort (unknown outcomes included) collapsed to one weighted row per distinct
+    (group, sex, outcome, score, feature_null).
+
+    Every count-based audit table can be computed from this summary exactly as
+    from the rows, because each row carries its multiplicity ``w``.  It has at
+    most a few thousand rows whatever the input size, so one scan of the
+    screening table feeds the whole audit.
+    """
+    return (filter_cohort(df, spec, require_outcome=False)
+            .groupBy(spec.group, "sex", spec.label, spec.score, feature_null(df).alias("feature_null"))
+            .agg(F.count(F.lit(1)).alias(WEIGHT)))
+
+
 def validate_dataset(df: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
     """Counts of cohort rows that break the labelled dataset's rules, in one pass.
 
@@ -139,18 +161,19 @@ def validate_dataset(df: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
         "label_null": label.isNull(),
         "label_invalid": label.isNotNull() & ~label.isin(0, 1),
         "sex_unmapped": F.col("sex").isNull() | ~F.col("sex").isin("Male", "Female"),
-        "feature_null": F.greatest(*[F.col(c).isNull().cast("int") for c in FEATURE_COLUMNS]) == 1,
+        "feature_null": feature_null(df),
         "score_null": score.isNull(),
         "score_out_of_range": score.isNotNull() & ~score.between(1, 10),
     }
     any_fault = F.lit(False)
     for cond in faults.values():
         any_fault = any_fault | cond
+    w = row_weight(df)
     cohort = filter_cohort(df, spec, require_outcome=False)
     return cohort.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(cond).alias(name) for name, cond in faults.items()],
-        F.count_if(~any_fault).alias("valid_rows"),
+        weighted_count(w).alias("rows"),
+        *[weighted_count(w, cond).alias(name) for name, cond in faults.items()],
+        weighted_count(w, ~any_fault).alias("valid_rows"),
     )
 
 
@@ -158,7 +181,7 @@ def dataset_shape(df: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
     """Rows of the prepared cohort and its column count (11 selected + 4 derived)."""
     width = len(SELECTED_COLUMNS) + len(DERIVED_COLUMNS)
     return filter_cohort(df, spec, require_outcome=False).agg(
-        F.count(F.lit(1)).alias("rows"), F.lit(width).cast("int").alias("columns"))
+        weighted_count(row_weight(df)).alias("rows"), F.lit(width).cast("int").alias("columns"))
 
 
 def distinct_groups(df: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
@@ -174,17 +197,20 @@ def score_range(df: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
 
 def overall_selection_rate(df: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
     """Percent of all cohort rows (unknown outcomes included) predicted high risk."""
+    w = row_weight(df)
+    flagged = high_risk(spec.score, spec.threshold) == 1
     return filter_cohort(df, spec, require_outcome=False).agg(
-        pct(F.sum(high_risk(spec.score, spec.threshold)), F.count(F.lit(1))).alias("selection_rate_pct"))
+        pct(weighted_count(w, flagged), F.sum(w)).alias("selection_rate_pct"))
 
 
 def outcome_coverage(df: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
     """Per group: rows with a known (0/1), missing or invalid outcome."""
     label = F.col(spec.label)
+    w = row_weight(df)
     return (filter_cohort(df, spec, require_outcome=False)
             .groupBy(spec.group)
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(label.isin(0, 1)).alias("known"),
-                 F.count_if(label.isNull()).alias("missing"),
-                 F.count_if(label.isNotNull() & ~label.isin(0, 1)).alias("invalid"))
+            .agg(weighted_count(w).alias("rows"),
+                 weighted_count(w, label.isin(0, 1)).alias("known"),
+                 weighted_count(w, label.isNull()).alias("missing"),
+                 weighted_count(w, label.isNotNull() & ~label.isin(0, 1)).alias("invalid"))
             .withColumn("known_pct", pct("known", "rows")))

@@ -10,24 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairscope.functions import CELLS, cell_count, pct
+from fairscope.functions import CELLS, cell_count, pct, row_weight, weighted_count, weighted_mean
 from fairscope.operators.cohort import OUTCOME_LABELS, audit_view
 from fairscope.spec import AuditSpec, COMPAS_SPEC
 
 
-def count_columns(y="y", p="p", s="s"):
-    """Aggregates for the four cells, the row count and the mean score."""
+def count_columns(w, y="y", p="p", s="s"):
+    """Aggregates for the four cells, the row count and the mean score (rows weighted by ``w``)."""
     return [
-        *[cell_count(a, b, y, p).alias(name) for name, (a, b) in CELLS.items()],
-        F.count(F.lit(1)).alias("n"),
-        F.avg(s).alias("mean_score"),
+        *[cell_count(a, b, y, p, w=w).alias(name) for name, (a, b) in CELLS.items()],
+        weighted_count(w).alias("n"),
+        weighted_mean(s, w).alias("mean_score"),
     ]
 
 
 def confusion_counts(view: DataFrame, by) -> DataFrame:
     """tn, fp, fn, tp, n and mean_score per key of an audit view."""
     by = [by] if isinstance(by, str) else list(by)
-    return view.groupBy(*by).agg(*count_columns())
+    return view.groupBy(*by).agg(*count_columns(row_weight(view)))
 
 
 def with_error_rates(counts: DataFrame) -> DataFrame:
@@ -49,9 +49,10 @@ def group_report(view: DataFrame, by) -> DataFrame:
 
 def base_and_selection(view: DataFrame, group: str) -> DataFrame:
     """Observed positive rate and predicted positive rate per group, in percent."""
+    w = row_weight(view)
     return view.groupBy(group).agg(
-        pct(F.sum("y"), F.count(F.lit(1))).alias("base_rate_pct"),
-        pct(F.sum("p"), F.count(F.lit(1))).alias("selection_rate_pct"),
+        pct(weighted_count(w, F.col("y") == 1), weighted_count(w)).alias("base_rate_pct"),
+        pct(weighted_count(w, F.col("p") == 1), weighted_count(w)).alias("selection_rate_pct"),
     )
 
 
@@ -74,10 +75,11 @@ def outcome_crosstab(view: DataFrame, key: str, label_col: str = "outcome_label"
     Rows with a NULL key are left out.  Counts come from one aggregation; the
     two labels are laid out from its row, so no window over raw rows is needed.
     """
+    w = row_weight(view)
     counts = (view.where(F.col(key).isNotNull())
               .groupBy(key)
-              .agg(F.count_if(F.col("y") == 0).alias("n0"), F.count_if(F.col("y") == 1).alias("n1"),
-                   F.count(F.lit(1)).alias("n")))
+              .agg(weighted_count(w, F.col("y") == 0).alias("n0"), weighted_count(w, F.col("y") == 1).alias("n1"),
+                   weighted_count(w).alias("n")))
     labels = F.array(
         F.struct(F.lit(OUTCOME_LABELS[0]).alias(label_col), pct("n0", "n").alias("pct")),
         F.struct(F.lit(OUTCOME_LABELS[1]).alias(label_col), pct("n1", "n").alias("pct")),
@@ -85,6 +87,24 @@ def outcome_crosstab(view: DataFrame, key: str, label_col: str = "outcome_label"
     return counts.select(key, F.inline(labels))
 
 
+def error_rate_report(view: DataFrame, group: str, unprivileged: str, privileged: str) -> DataFrame:
+    """Group report with the FPR and FNR gaps (U - P, in points) on every row.
+
+    The gaps come from the per-group counts, so the input is aggregated once;
+    a gap is NULL when either group lacks the rows its rate needs.
+    """
+    report = with_error_rates(confusion_counts(view, [group]))
+    g = F.col(group)
+    fpr = F.try_divide(F.col("fp").cast("double"), F.col("fp") + F.col("tn"))
+    fnr = F.try_divide(F.col("fn").cast("double"), F.col("fn") + F.col("tp"))
+    gaps = report.agg(
+        ((F.max(F.when(g == unprivileged, fpr)) - F.max(F.when(g == privileged, fpr))) * 100.0).alias("fpr_gap_pp"),
+        ((F.max(F.when(g == unprivileged, fnr)) - F.max(F.when(g == privileged, fnr))) * 100.0).alias("fnr_gap_pp"),
+    )
+    return (report.crossJoin(gaps)
+            .select(group, "fpr_pct", "fnr_pct", "ppr_pct", "mean_score", "n", "fpr_gap_pp", "fnr_gap_pp"))
+
+
 def group_report_for(df: DataFrame, spec: AuditSpec = COMPAS_SPEC, extra_keys=()) -> DataFrame:
     """Group report of a screening table by the audit group and ``extra_keys``."""
     view = audit_view(df, spec, keep=extra_keys)

@@ -15,14 +15,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairscope.functions import as_col
+from fairscope.functions import as_col, row_weight, weighted_count
 
 
 def score_histogram(view: DataFrame, cell, score: str = "s", keep_null: bool = False) -> DataFrame:
     """Rows per (cell..., score value); NULL scores only when ``keep_null``."""
     cell = list(cell)
     src = view if keep_null else view.where(F.col(score).isNotNull())
-    return src.groupBy(*cell, score).agg(F.count(F.lit(1)).alias("n"))
+    return src.groupBy(*cell, score).agg(weighted_count(row_weight(view)).alias("n"))
 
 
 def quartiles(hist: DataFrame, cell, score: str = "s") -> DataFrame:
@@ -50,28 +50,33 @@ def box_summary(hist: DataFrame, cell, score: str = "s") -> DataFrame:
                  .alias("outliers")))
 
 
-def kde(view: DataFrame, cell, score: str = "s", gridsize: int = 100, cut: float = 2.0) -> DataFrame:
-    """Gaussian kernel density per cell on an evenly spaced grid.
+def kde(hist: DataFrame, cell, score: str = "s", gridsize: int = 100, cut: float = 2.0) -> DataFrame:
+    """Gaussian kernel density per cell on an evenly spaced grid, from a score histogram.
 
     Bandwidth follows Scott's rule, ``h = stddev_samp * n^(-1/5)``; the grid
     runs from ``min - cut h`` to ``max + cut h``.  Cells with fewer than two
-    scores or no spread give no rows.  The sum over points runs over the
-    histogram (distinct values with counts), not over rows.
+    scores or no spread give no rows.  Mean, spread and the kernel sums all
+    run over the histogram (distinct values with counts ``n``), never over
+    raw rows, so a cell holding most of the table costs no more than a small one.
     """
     cell = list(cell)
-    s = F.col(score).cast("double")
-    scored = view.where(F.col(score).isNotNull())
-    stats = (scored.groupBy(*cell)
-             .agg(F.count(F.lit(1)).alias("cnt"), F.stddev_samp(s).alias("sd"),
-                  F.min(s).alias("lo_s"), F.max(s).alias("hi_s"))
-             .where((F.col("cnt") >= 2) & (F.col("sd") > 0))
+    v = F.col(score).cast("double")
+    hist = hist.where(F.col(score).isNotNull()).select(*cell, v.alias("v"), F.col("n").alias("w"))
+    first = (hist.groupBy(*cell)
+             .agg(F.sum("w").alias("cnt"), (F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("mean"),
+                  F.min("v").alias("lo_s"), F.max("v").alias("hi_s")))
+    spread = (hist.join(first, cell)
+              .groupBy(*cell, "cnt", "lo_s", "hi_s")
+              .agg(F.sum(F.col("w") * (F.col("v") - F.col("mean")) * (F.col("v") - F.col("mean"))).alias("m2")))
+    stats = (spread.where(F.col("cnt") >= 2)
+             .withColumn("sd", F.sqrt(F.col("m2") / (F.col("cnt") - 1)))
+             .where(F.col("sd") > 0)
              .withColumn("h", F.col("sd") * F.pow(F.col("cnt").cast("double"), F.lit(-0.2)))
              .withColumn("lo", F.col("lo_s") - F.lit(cut) * F.col("h"))
              .withColumn("hi", F.col("hi_s") + F.lit(cut) * F.col("h")))
     grid = (stats.select(*cell, "cnt", "h", "lo", "hi",
                          F.explode(F.sequence(F.lit(0), F.lit(gridsize - 1))).alias("grid_index"))
             .withColumn("x", F.col("lo") + F.col("grid_index") * (F.col("hi") - F.col("lo")) / F.lit(gridsize - 1)))
-    hist = scored.groupBy(*cell, s.alias("v")).agg(F.count(F.lit(1)).alias("w"))
     z = (F.col("x") - F.col("v")) / F.col("h")
     norm = F.col("cnt") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
     return (grid.join(hist, cell)

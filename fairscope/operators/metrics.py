@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairscope.functions import CELLS, cell_count, ratio
+from fairscope.functions import CELLS, cell_count, ratio, row_weight, weighted_count
 from fairscope.operators.cohort import audit_view
 from fairscope.spec import AuditSpec, COMPAS_SPEC
 
@@ -32,11 +32,12 @@ REPORT_METRICS = [
 def side_counts(view: DataFrame, spec: AuditSpec = COMPAS_SPEC, by=()) -> DataFrame:
     """Per key of ``by`` (or one row): the four cells and size of each side."""
     g = F.col(spec.group)
+    w = row_weight(view)
     sides = {"u": g == spec.unprivileged, "p": g == spec.privileged}
     aggs = []
     for side, cond in sides.items():
-        aggs += [cell_count(a, b, where=cond).alias(f"{name}_{side}") for name, (a, b) in CELLS.items()]
-        aggs.append(F.count_if(cond).alias(f"n_{side}"))
+        aggs += [cell_count(a, b, where=cond, w=w).alias(f"{name}_{side}") for name, (a, b) in CELLS.items()]
+        aggs.append(weighted_count(w, cond).alias(f"n_{side}"))
     by = list(by)
     return view.groupBy(*by).agg(*aggs) if by else view.agg(*aggs)
 

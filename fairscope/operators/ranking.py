@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairscope.functions import pct, ratio
+from fairscope.functions import pct, ratio, row_weight, weighted_count
 
 
 def score_outcome_counts(view: DataFrame, group: str, score: str = "s") -> DataFrame:
     """Per (group, score value incl. NULL): rows with y = 0 (neg) and y = 1 (pos)."""
+    w = row_weight(view)
     return view.groupBy(group, score).agg(
-        F.count_if(F.col("y") == 0).alias("neg"), F.count_if(F.col("y") == 1).alias("pos"))
+        weighted_count(w, F.col("y") == 0).alias("neg"), weighted_count(w, F.col("y") == 1).alias("pos"))
 
 
 def calibration(view: DataFrame, group: str, score: str = "s") -> DataFrame:

@@ -370,23 +370,8 @@ SELECT agency_id, race, {_GROUP_REPORT_COLUMNS} FROM counts"""
 
 
 def error_rate_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Group report with the between-group FPR and FNR gaps on every row.
-
-    One aggregation gives the per-group counts; the gaps are computed from
-    those few rows, so the table is scanned once.
-    """
-    report = _report(spark, base_dir)
-    g = F.col(SPEC.group)
-    fpr = F.try_divide(F.col("fp").cast("double"), F.col("fp") + F.col("tn"))
-    fnr = F.try_divide(F.col("fn").cast("double"), F.col("fn") + F.col("tp"))
-    gaps = report.agg(
-        ((F.max(F.when(g == SPEC.unprivileged, fpr)) - F.max(F.when(g == SPEC.privileged, fpr))) * 100.0)
-        .alias("fpr_gap_pp"),
-        ((F.max(F.when(g == SPEC.unprivileged, fnr)) - F.max(F.when(g == SPEC.privileged, fnr))) * 100.0)
-        .alias("fnr_gap_pp"),
-    )
-    return (report.crossJoin(gaps)
-            .select(SPEC.group, "fpr_pct", "fnr_pct", "ppr_pct", "mean_score", "n", "fpr_gap_pp", "fnr_gap_pp"))
+    """Group report with the between-group FPR and FNR gaps on every row."""
+    return cf.error_rate_report(_view(spark, base_dir), SPEC.group, SPEC.unprivileged, SPEC.privileged)
 
 
 ERROR_RATE_REPORT_SQL = METRICS_PREFIX + f"""

@@ -74,7 +74,7 @@ GROUP BY b.race, b.two_year_recid, b.n, b.q1, b.median, b.q3, b.iqr"""
 
 def score_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaussian kernel density of the decile score per cell on a 100-point grid."""
-    return ds.kde(_view(spark, base_dir), CELL, gridsize=100, cut=2.0)
+    return ds.kde(ds.score_histogram(_view(spark, base_dir), CELL), CELL, gridsize=100, cut=2.0)
 
 
 SCORE_DENSITY_SQL = with_ctes(COHORT_CTE) + """,
