@@ -68,7 +68,7 @@ def wilson_intervals(rates: DataFrame, z: float = Z_95) -> DataFrame:
     )
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def two_sided_normal_p(z: pd.Series) -> pd.Series:
     """2 (1 - Phi(|z|)) = erfc(|z| / sqrt 2); NULL stays NULL."""
     return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)) if pd.notna(v) else np.nan)
