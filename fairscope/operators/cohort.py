@@ -79,6 +79,24 @@ def audit_view(df: DataFrame, spec: AuditSpec = COMPAS_SPEC, keep=(), require_ou
     )
 
 
+def slice_group(df: DataFrame, selector) -> DataFrame:
+    """Rows matching a group selector: a dict ``{column: value}`` (all must hold) or a
+    list of such dicts (any may hold)."""
+    selectors = [selector] if isinstance(selector, dict) else list(selector)
+    cond = F.lit(False)
+    for one in selectors:
+        part = F.lit(True)
+        for column, value in one.items():
+            part = part & (F.col(column) == value)
+        cond = cond | part
+    return df.where(cond)
+
+
+def encode_binary(col, one, zero):
+    """1 for ``one``, 0 for ``zero``, NULL for anything else."""
+    return recode(col, {one: 1, zero: 0}).cast("int")
+
+
 def recode(col, mapping: dict):
     """``Series.map``-style lookup: unmapped values become NULL."""
     expr = None
