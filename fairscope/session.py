@@ -7,8 +7,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings that every audit job relies on: UTC calendar months, adaptive
-# execution (coalescing small shuffles, splitting skewed join partitions) and
-# Arrow for the few pandas-backed steps.
+# execution (coalescing small shuffles, splitting skewed join partitions),
+# Arrow for the few pandas-backed steps and RocksDB for streaming state.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
