@@ -10,7 +10,7 @@ aggregations, which Spark plans on the same hash partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,16 +82,13 @@ def late_delivery_report(df: DataFrame, late_after_days: float = 365.0) -> DataF
 def latest_per_key(df: DataFrame, key: str, order_cols) -> DataFrame:
     """One row per ``key``: the row with the largest ``order_cols`` tuple, all columns unchanged.
 
-    ``max`` over a struct led by the ordering columns is a plain aggregation,
-    so repeats collapse inside each task before the shuffle by key.  Ties on
-    the ordering break on the remaining columns, which keeps the result
-    deterministic across reruns.
+    A ``row_number`` window per key: one shuffle by the (near-unique) key
+    and a sort inside each partition; Spark keeps only the first row per key
+    before the shuffle as well.  Rows tied on the ordering are identical
+    copies in the screening tables, so the choice among them does not matter.
     """
-    names = df.columns
-    ordered = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-                       *[F.col(c) for c in names if c != key])
-    return (df.groupBy(key).agg(F.max(ordered).alias("row"))
-            .select(*[F.col(key) if c == key else F.col("row")[c].alias(c) for c in names]))
+    w = Window.partitionBy(key).orderBy(*[c.desc() for c in order_cols])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def dedupe_deliveries(assessments: DataFrame) -> DataFrame:
@@ -102,12 +99,12 @@ def dedupe_deliveries(assessments: DataFrame) -> DataFrame:
 def latest_outcomes(updates: DataFrame) -> DataFrame:
     """Per screening, the non-null outcome observation with the largest (observed_at, update_id)."""
     known = updates.where(F.col("two_year_recid").isNotNull())
-    ordered = F.struct(F.col("observed_at"), F.col("update_id"), F.col("two_year_recid"))
-    return (known.groupBy("assessment_id").agg(F.max(ordered).alias("o"))
-            .select("assessment_id",
-                    F.col("o.two_year_recid").alias("observed_recid"),
-                    F.col("o.observed_at").alias("outcome_observed_at"),
-                    F.col("o.update_id").alias("outcome_update_id")))
+    latest = latest_per_key(known.select("assessment_id", "observed_at", "update_id", "two_year_recid"),
+                            "assessment_id", [F.col("observed_at"), F.col("update_id")])
+    return latest.select("assessment_id",
+                         F.col("two_year_recid").alias("observed_recid"),
+                         F.col("observed_at").alias("outcome_observed_at"),
+                         F.col("update_id").alias("outcome_update_id"))
 
 
 def merge_outcomes(current: DataFrame, updates: DataFrame) -> DataFrame:

@@ -110,5 +110,4 @@ def approx_quantiles(view: DataFrame, cell, value, probs=None, accuracy: int = 1
            .groupBy(*cell)
            .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(v, probs, accuracy).alias("qs")))
     pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("quantile"), F.col("qs").alias("value"))
-    return agg.select(*cell, F.inline(pairs)).join(agg.select(*cell, "n"), cell).select(
-        *cell, "quantile", "n", "value")
+    return agg.select(*cell, "n", F.inline(pairs)).select(*cell, "quantile", "n", "value")

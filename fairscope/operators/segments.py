@@ -116,16 +116,16 @@ def multi_group_report(view: DataFrame, group: str, reference: str) -> DataFrame
 
 
 def first_per_key(df: DataFrame, key: str, order_cols, carry) -> DataFrame:
-    """The row with the smallest ``order_cols`` tuple per non-null ``key``.
+    """The row with the smallest ``order_cols`` tuple per non-null ``key``, keeping ``carry`` columns.
 
-    ``min`` over a struct whose leading fields are the ordering is a plain
-    aggregation: partial per task, then one shuffle by key.
+    A ``row_number`` window per key (one shuffle, a sort inside each
+    partition); keys are people with a few screenings each, so no key is hot.
     """
-    ordered = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-                       *[F.col(c) for c in carry]).alias("first")
+    w = Window.partitionBy(key).orderBy(*[c.asc() for c in order_cols])
     return (df.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.min(ordered).alias("first"))
-            .select(key, *[F.col("first")[c].alias(c) for c in carry]))
+            .select(key, *carry, F.row_number().over(w).alias("_rank"))
+            .where(F.col("_rank") == 1)
+            .select(key, *carry))
 
 
 def approx_distinct(view: DataFrame, group: str, column: str, alias: str, rsd: float = 0.01) -> DataFrame:

@@ -224,5 +224,5 @@ def approx_distinct_persons(spark: SparkSession, base_dir: str) -> DataFrame:
     return sg.approx_distinct(view, SPEC.group, "person_id", "persons_approx")
 
 
-APPROX_DISTINCT_PERSONS_SQL = with_ctes(WIDE_COHORT_CTE) + (
+EXACT_DISTINCT_PERSONS_SQL = with_ctes(WIDE_COHORT_CTE) + (
     "SELECT race, count(*) AS rows, count(DISTINCT person_id) AS persons_approx FROM wide GROUP BY race")

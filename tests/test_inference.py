@@ -111,3 +111,23 @@ def test_model_audit_rows(spark, sf001):
         assert set(part[part.race.isna()].metric) == set(mt.REPORT_METRICS)
         n = part[(part.metric == "n")].set_index("race")["value"]
         assert n.sum() > 0
+
+
+def test_approx_quantiles_within_rank_bound(spark, sf001):
+    import bisect
+
+    from fairscope.plans.score_jobs import approx_raw_score_quantiles
+    t = pq.read_table(f"{sf001}/assessments.parquet").to_pandas()
+    t = t[t.race.isin(["African-American", "Caucasian"]) & t.two_year_recid.isin([0, 1])]
+    t = t[t.raw_score.notna()]
+    cells = {k: sorted(g.raw_score) for k, g in t.groupby(["race", "two_year_recid"])}
+    rows = approx_raw_score_quantiles(spark, sf001).collect()
+    assert len(rows) == 9 * len(cells)
+    for r in rows:
+        values = cells[(r.race, r.two_year_recid)]
+        n = len(values)
+        assert r.n == n
+        lo, hi = bisect.bisect_left(values, r.value) + 1, bisect.bisect_right(values, r.value)
+        assert lo <= hi, "value must be one of the cell's values"
+        target = math.ceil(r.quantile * n)
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n

@@ -45,3 +45,14 @@ def test_job_matches_sql(spark, data_root, odd_dir, job, module, sql, which):
     got = getattr(module, job)(spark, base).toPandas()
     expected = duck(base).execute(sql).df()
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_approx_distinct_persons_within_five_percent(spark, data_root, odd_dir, which):
+    base = odd_dir if which == "odd" else f"{data_root}/sf0.01"
+    got = {r.race: r for r in segment_jobs.approx_distinct_persons(spark, base).collect()}
+    exact = duck(base).execute(segment_jobs.EXACT_DISTINCT_PERSONS_SQL).df().set_index("race")
+    assert set(got) == set(exact.index)
+    for race, r in got.items():
+        assert r.rows == exact.loc[race, "rows"]
+        assert abs(r.persons_approx - exact.loc[race, "persons_approx"]) <= 0.05 * exact.loc[race, "persons_approx"]
