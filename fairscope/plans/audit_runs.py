@@ -18,7 +18,7 @@ from fairscope.operators import distribution as ds
 from fairscope.operators import metrics as mt
 from fairscope.plans.sql_cohort import COHORT_CTE, with_ctes
 from fairscope.session import output_path
-from fairscope.sources.reports import read_written, write_and_reload, write_table
+from fairscope.sources.reports import read_written, write_and_reload, write_table, write_tables
 from fairscope.sources.tables import read_assessments
 from fairscope.spec import AuditSpec, COMPAS_SPEC
 
@@ -61,8 +61,7 @@ def run_full_audit(assessments: DataFrame, root: str, spec: AuditSpec = COMPAS_S
     """Write every audit table under ``root`` and return the fairness report as written."""
     spark = assessments.sparkSession
     tables = audit_tables(summarize(assessments, root, spec), spec)
-    for name, table in tables.items():
-        write_table(table.coalesce(1), f"{root}/{name}")
+    write_tables(tables, root)
     return read_written(spark, f"{root}/fairness_report", tables["fairness_report"].schema)
 
 
@@ -111,11 +110,9 @@ def figure_tables_run(spark: SparkSession, base_dir: str) -> DataFrame:
     root = output_path(spark, "figure_tables_run")
     summary = summarize(read_assessments(spark, base_dir), root)
     figures = figure_tables(summary)
-    for name, table in figures.items():
-        write_table(table.coalesce(1), f"{root}/{name}")
     tables = audit_tables(summary)
-    for name in ("score_quartiles", "score_density"):
-        write_table(tables[name].coalesce(1), f"{root}/{name}")
+    write_tables({**figures, "score_quartiles": tables["score_quartiles"],
+                  "score_density": tables["score_density"]}, root)
     out = None
     for name, table in figures.items():
         back = read_written(spark, f"{root}/{name}", table.schema)
