@@ -208,3 +208,69 @@ SELECT race, two_year_recid, count(*) AS n, avg(age) AS mean_age, avg(priors_cou
        avg(juv_other_count) AS mean_juv_other,
        (count(*) FILTER (WHERE sex = 'Female'))::DOUBLE / count(*) * 100 AS female_pct
 FROM cohort GROUP BY ALL"""
+
+
+def calibration_gap_by_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stored decile score: each group's observed reoffence rate and their gap (U - P, points).
+
+    Equal rates at equal scores (calibration within groups) and equal error
+    rates cannot both hold when base rates differ; this table shows the
+    calibration side next to the error-rate reports.
+    """
+    view = _view(spark, base_dir).where(F.col("s").isNotNull())
+    g = F.col(SPEC.group)
+    u, p = g == SPEC.unprivileged, g == SPEC.privileged
+    counts = view.groupBy(F.col("s").alias(SPEC.score)).agg(
+        F.count_if(u).alias("n_u"), F.count_if(p).alias("n_p"),
+        F.count_if(u & (F.col("y") == 1)).alias("pos_u"), F.count_if(p & (F.col("y") == 1)).alias("pos_p"))
+    rate_u = F.try_divide(F.col("pos_u").cast("double"), F.col("n_u")) * 100.0
+    rate_p = F.try_divide(F.col("pos_p").cast("double"), F.col("n_p")) * 100.0
+    return counts.select(SPEC.score, "n_u", "n_p", rate_u.alias("recid_u_pct"), rate_p.alias("recid_p_pct"),
+                         (rate_u - rate_p).alias("gap_pp"))
+
+
+CALIBRATION_GAP_BY_SCORE_SQL = with_ctes(COHORT_CTE) + """,
+k AS (SELECT decile_score, count(*) FILTER (WHERE race = 'African-American') AS n_u,
+             count(*) FILTER (WHERE race = 'Caucasian') AS n_p,
+             count(*) FILTER (WHERE race = 'African-American' AND y = 1) AS pos_u,
+             count(*) FILTER (WHERE race = 'Caucasian' AND y = 1) AS pos_p
+      FROM cohort WHERE decile_score IS NOT NULL GROUP BY decile_score)
+SELECT decile_score, n_u, n_p, pos_u::DOUBLE / NULLIF(n_u, 0) * 100 AS recid_u_pct,
+       pos_p::DOUBLE / NULLIF(n_p, 0) * 100 AS recid_p_pct,
+       pos_u::DOUBLE / NULLIF(n_u, 0) * 100 - pos_p::DOUBLE / NULLIF(n_p, 0) * 100 AS gap_pp
+FROM k"""
+
+# Risk labels of the decile bands: Low 1-4, Medium 5-7, High 8-10.
+SCORE_TEXT_BANDS = {"Low": (1, 4), "Medium": (5, 7), "High": (8, 10)}
+
+
+def score_text_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per agency: delivered rows whose risk label can be checked, and how many disagree with the decile band.
+
+    A row is checked when its decile is 1-10 and its label is one of the three
+    band names; it disagrees when the decile falls outside the label's band.
+    """
+    df = read_assessments(spark, base_dir)
+    decile, text = F.col("decile_score"), F.col("score_text")
+    band_ok = F.lit(False)
+    for label, (lo, hi) in SCORE_TEXT_BANDS.items():
+        band_ok = band_ok | ((text == label) & decile.between(lo, hi))
+    checked = decile.between(1, 10) & text.isin(*SCORE_TEXT_BANDS)
+    return (df.groupBy("agency_id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(checked).alias("checked_rows"),
+                 F.count_if(checked & ~band_ok).alias("mismatched_rows"))
+            .withColumn("mismatch_pct", F.try_divide(F.col("mismatched_rows").cast("double"),
+                                                      F.col("checked_rows")) * 100.0))
+
+
+SCORE_TEXT_CONSISTENCY_SQL = """
+WITH c AS (
+  SELECT agency_id, decile_score BETWEEN 1 AND 10 AND score_text IN ('Low', 'Medium', 'High') AS checked,
+         (score_text = 'Low' AND decile_score BETWEEN 1 AND 4) OR (score_text = 'Medium' AND decile_score BETWEEN 5 AND 7)
+           OR (score_text = 'High' AND decile_score BETWEEN 8 AND 10) AS band_ok
+  FROM assessments)
+SELECT agency_id, count(*) AS rows, count(*) FILTER (WHERE checked) AS checked_rows,
+       count(*) FILTER (WHERE checked AND NOT band_ok) AS mismatched_rows,
+       (count(*) FILTER (WHERE checked AND NOT band_ok))::DOUBLE
+         / NULLIF(count(*) FILTER (WHERE checked), 0) * 100 AS mismatch_pct
+FROM c GROUP BY agency_id"""
