@@ -58,3 +58,26 @@ def test_full_audit_writes_tables_equal_to_jobs(spark, sf001, tmp_path):
     # A rerun replaces the outputs rather than appending.
     audit_runs.run_full_audit(read_assessments(spark, sf001), root)
     assert read_written(spark, f"{root}/fairness_report", report.schema).count() == 8
+
+
+def test_latest_delivery_limits_copies_before_the_shuffle(spark, sf001):
+    from fairscope.operators import deliveries as dv
+    from fairscope.sources.tables import read_assessments
+    text = plan_text(dv.dedupe_deliveries(read_assessments(spark, sf001)))
+    # Each map task keeps one row per screening before the exchange, so a
+    # screening delivered a huge number of times never floods one task.
+    exchange = text.index("Exchange hashpartitioning(assessment_id")
+    assert "WindowGroupLimit" in text[exchange:] and "Partial" in text[exchange:]
+
+
+def test_hot_screening_collapses(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from fairscope.operators import deliveries as dv
+    from fairscope.sources.tables import read_assessments
+    base = read_assessments(spark, sf001)
+    hot = base.limit(1)
+    # Made-up repeats: one screening delivered as many times as the table has rows.
+    copies = hot.crossJoin(spark.range(base.count()).select(F.lit(1).alias("_k"))).drop("_k")
+    out = dv.dedupe_deliveries(base.unionByName(copies))
+    assert out.count() == base.select("assessment_id").distinct().count()
