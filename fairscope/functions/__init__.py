@@ -10,9 +10,11 @@ from fairscope.functions.expressions import (
     ratio,
     month_start,
     row_weight,
+    utc_date,
+    utc_midnight_micros,
     weighted_count,
     weighted_mean,
 )
 
 __all__ = ["CELLS", "as_col", "cell_count", "high_risk", "pct", "ratio", "month_start", "WEIGHT",
-           "row_weight", "weighted_count", "weighted_mean"]
+           "row_weight", "weighted_count", "weighted_mean", "utc_date", "utc_midnight_micros"]

@@ -69,6 +69,19 @@ def cell_count(actual: int, predicted: int, y="y", p="p", where: Column | None =
     return F.count_if(cond) if w is None else weighted_count(w, cond)
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(as_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def month_start(ts) -> Column:
-    """First day of the (session time zone) calendar month of a timestamp, as a date."""
-    return F.trunc(F.to_date(as_col(ts)), "month")
+    """First day of the UTC calendar month of a timestamp, as a date."""
+    return F.trunc(utc_date(ts), "month")
+
+
+def utc_midnight_micros(date) -> Column:
+    """Microseconds since the epoch of 00:00 UTC on ``date``."""
+    return F.unix_date(as_col(date)).cast("long") * F.lit(MICROS_PER_DAY)

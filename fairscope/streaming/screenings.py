@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fairscope.functions import CELLS, month_start, pct, ratio
+from fairscope.functions import CELLS, month_start, pct, ratio, utc_midnight_micros
 from fairscope.operators.cohort import known_outcome, in_groups, outcome_expr, prediction_expr
 from fairscope.operators.metrics import side_counts
 from fairscope.spec import AuditSpec, COMPAS_SPEC
@@ -189,11 +189,12 @@ def monthly_error_rates(deliveries: DataFrame, root: str, spec: AuditSpec = COMP
     spark = deliveries.sparkSession
     updates_path = f"{root}/updates"
     ensure_table(spark, updates_path, MONTHLY_SCHEMA)
+    allowance = F.lit(allowance_days * 86_400_000_000)
     month = month_start("screened_at")
-    deadline = F.to_timestamp(F.add_months(month, 1)) + F.make_interval(days=F.lit(allowance_days))
+    deadline_us = utc_midnight_micros(F.add_months(month, 1)) + allowance
     rows = (deliveries.where(in_groups(spec) & known_outcome(spec) & F.col("screened_at").isNotNull())
             .select(month.alias("month"), F.col(spec.group).alias("race"), outcome_expr(spec).alias("y"),
-                    prediction_expr(spec).alias("p"), (F.col("extracted_at") > deadline).alias("late"),
+                    prediction_expr(spec).alias("p"), (F.unix_micros("extracted_at") > deadline_us).alias("late"),
                     "extracted_at"))
     on_time = ~F.col("late")
     agg = rows.groupBy("month", "race").agg(
@@ -207,8 +208,8 @@ def monthly_error_rates(deliveries: DataFrame, root: str, spec: AuditSpec = COMP
     run_available(agg.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
     current = latest_by_key(read_batches(spark, updates_path, MONTHLY_SCHEMA).where(F.col(BATCH) >= 0),
                             ["month", "race"])
-    progress = current.agg(F.max("seen_until").alias("progress"))
-    end = F.to_timestamp(F.add_months(F.col("month"), 1)) + F.make_interval(days=F.lit(allowance_days))
+    progress = current.agg(F.unix_micros(F.max("seen_until")).alias("progress"))
+    end = utc_midnight_micros(F.add_months(F.col("month"), 1)) + allowance
     return (current.crossJoin(progress)
             .select("month", "race", "n",
                     pct("fp", F.col("fp") + F.col("tn")).alias("fpr_pct"),

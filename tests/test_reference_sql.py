@@ -56,3 +56,15 @@ def test_approx_distinct_persons_within_five_percent(spark, data_root, odd_dir,
     for race, r in got.items():
         assert r.rows == exact.loc[race, "rows"]
         assert abs(r.persons_approx - exact.loc[race, "persons_approx"]) <= 0.05 * exact.loc[race, "persons_approx"]
+
+
+def test_months_are_utc_whatever_the_session_zone(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for job, sql in [(segment_jobs.monthly_fairness_trend, segment_jobs.MONTHLY_FAIRNESS_TREND_SQL),
+                         (stream_jobs.stream_monthly_error_rates, stream_jobs.STREAM_MONTHLY_ERROR_RATES_SQL)]:
+            assert_same_rows(job(spark, base).toPandas(), duck(base).execute(sql).df())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
