@@ -97,12 +97,12 @@ def error_rate_report(view: DataFrame, group: str, unprivileged: str, privileged
     g = F.col(group)
     fpr = F.try_divide(F.col("fp").cast("double"), F.col("fp") + F.col("tn"))
     fnr = F.try_divide(F.col("fn").cast("double"), F.col("fn") + F.col("tp"))
-    gaps = report.agg(
-        ((F.max(F.when(g == unprivileged, fpr)) - F.max(F.when(g == privileged, fpr))) * 100.0).alias("fpr_gap_pp"),
-        ((F.max(F.when(g == unprivileged, fnr)) - F.max(F.when(g == privileged, fnr))) * 100.0).alias("fnr_gap_pp"),
-    )
-    return (report.crossJoin(gaps)
-            .select(group, "fpr_pct", "fnr_pct", "ppr_pct", "mean_score", "n", "fpr_gap_pp", "fnr_gap_pp"))
+    fpr_gap = report.select(
+        (F.max(F.when(g == unprivileged, fpr)) - F.max(F.when(g == privileged, fpr))) * 100.0).scalar()
+    fnr_gap = report.select(
+        (F.max(F.when(g == unprivileged, fnr)) - F.max(F.when(g == privileged, fnr))) * 100.0).scalar()
+    return report.select(group, "fpr_pct", "fnr_pct", "ppr_pct", "mean_score", "n",
+                         fpr_gap.alias("fpr_gap_pp"), fnr_gap.alias("fnr_gap_pp"))
 
 
 def group_report_for(df: DataFrame, spec: AuditSpec = COMPAS_SPEC, extra_keys=()) -> DataFrame:

@@ -155,8 +155,9 @@ def bootstrap_intervals(side_counts: DataFrame, replicates: int = 2000, seed: in
     spark = side_counts.sparkSession
     cells = side_cells(side_counts)
     reps = spark.range(0, replicates, 1, partitions).withColumnRenamed("id", "replicate")
-    # One side holds a single row of eight counts, so broadcasting it is bounded.
-    work = reps.crossJoin(F.broadcast(cells))
+    # Each replicate carries the two four-count arrays (scalar subqueries of one row).
+    work = reps.select("replicate", cells.select("cells_u").scalar().alias("cells_u"),
+                       cells.select("cells_p").scalar().alias("cells_p"))
     schema = T.StructType([T.StructField("replicate", T.LongType())]
                           + [T.StructField(m, T.DoubleType()) for m in RESAMPLED_METRICS])
     draws = work.mapInPandas(_bootstrap_batches(seed), schema)
@@ -227,14 +228,15 @@ def permutation_test_fpr_gap(side_counts: DataFrame, permutations: int = 10000,
         (F.col("fp_u") + F.col("fp_p")).alias("fp_total"),
         (fpr_u * 100.0).alias("fpr_u_pct"), (fpr_p * 100.0).alias("fpr_p_pct"),
         (fpr_u - fpr_p).alias("observed_gap"))
-    valid = base.where(F.col("observed_gap").isNotNull())
     reps = spark.range(0, permutations, 1, partitions).withColumnRenamed("id", "replicate")
-    # The broadcast side is the single row of counts above.
-    draws = reps.crossJoin(F.broadcast(valid)).mapInPandas(
+    # Each permutation carries the four counts it needs (scalar subqueries of one row).
+    work = reps.select("replicate", *[base.select(c).scalar().alias(c)
+                                      for c in ["neg_u", "neg_p", "fp_total", "observed_gap"]])
+    draws = work.where(F.col("observed_gap").isNotNull()).mapInPandas(
         _permutation_batches(seed), "replicate long, extreme boolean")
     tally = draws.agg(F.count(F.lit(1)).alias("permutations"), F.count_if("extreme").alias("extreme_count"))
-    return (base.crossJoin(tally)
-            .select("fpr_u_pct", "fpr_p_pct", (F.col("observed_gap") * 100.0).alias("fpr_gap_pp"),
-                    "neg_u", "neg_p", "fp_total", "permutations", "extreme_count",
-                    F.when(F.col("observed_gap").isNotNull(),
-                           (F.col("extreme_count") + 1) / (F.col("permutations") + 1.0)).alias("p_value")))
+    done = tally.select("permutations").scalar()
+    extreme = tally.select("extreme_count").scalar()
+    return base.select("fpr_u_pct", "fpr_p_pct", (F.col("observed_gap") * 100.0).alias("fpr_gap_pp"),
+                       "neg_u", "neg_p", "fp_total", done.alias("permutations"), extreme.alias("extreme_count"),
+                       F.when(F.col("observed_gap").isNotNull(), (extreme + 1) / (done + 1.0)).alias("p_value"))

@@ -77,16 +77,15 @@ def equal_fpr_threshold(view: DataFrame, group: str, unprivileged: str, privileg
     grid = with_threshold_rates(threshold_grid(view, group, sorted(set(candidates) | {audit_threshold})))
     g = F.col(group)
     fpr = ratio("fp", F.col("fp") + F.col("tn"))
-    target = (grid.where((g == privileged) & (F.col("threshold") == audit_threshold) & fpr.isNotNull())
-              .select(fpr.alias("target")))
-    cand = (grid.where((g == unprivileged) & F.col("threshold").isin(*list(candidates)) & fpr.isNotNull())
-            .crossJoin(target)
-            .withColumn("dist", F.abs(fpr - F.col("target"))))
+    priv = grid.where((g == privileged) & (F.col("threshold") == audit_threshold) & fpr.isNotNull())
+    target = priv.select(F.max(fpr)).scalar()
+    cand = (grid.where((g == unprivileged) & F.col("threshold").isin(*list(candidates)) & fpr.isNotNull()
+                       & target.isNotNull())
+            .withColumn("dist", F.abs(fpr - target)))
+    # At most eleven candidate rows, so one ordered window is cheap.
     best = Window.orderBy(F.col("dist").asc(), F.col("threshold").desc())
     chosen = cand.withColumn("rk", F.row_number().over(best)).where(F.col("rk") == 1)
-    priv = grid.where((g == privileged) & (F.col("threshold") == audit_threshold) & fpr.isNotNull())
     out = chosen.select(group, "threshold", "fpr_pct", "fnr_pct", "selection_pct")
     # The privileged row is kept only when an unprivileged threshold was chosen.
-    priv_row = priv.join(chosen.select(F.lit(1).alias("found")).limit(1), how="cross").select(
-        group, "threshold", "fpr_pct", "fnr_pct", "selection_pct")
+    priv_row = priv.where(chosen.exists()).select(group, "threshold", "fpr_pct", "fnr_pct", "selection_pct")
     return out.unionByName(priv_row)

@@ -109,10 +109,9 @@ def all_pairs(rates: DataFrame, group: str) -> DataFrame:
 def multi_group_report(view: DataFrame, group: str, reference: str) -> DataFrame:
     """Group report for every group value with each group's selection ratio to ``reference``."""
     rates = group_rates(view, group)
-    ref = rates.agg(F.max(F.when(F.col(group) == reference, F.col("sel"))).alias("ref_sel"))
-    return (rates.crossJoin(ref)
-            .select(group, "fpr_pct", "fnr_pct", "ppr_pct", "mean_score", "n",
-                    F.try_divide(F.col("sel"), F.col("ref_sel")).alias("di_vs_caucasian")))
+    ref_sel = rates.select(F.max(F.when(F.col(group) == reference, F.col("sel")))).scalar()
+    return rates.select(group, "fpr_pct", "fnr_pct", "ppr_pct", "mean_score", "n",
+                        F.try_divide(F.col("sel"), ref_sel).alias("di_vs_caucasian"))
 
 
 def first_per_key(df: DataFrame, key: str, order_cols, carry) -> DataFrame:

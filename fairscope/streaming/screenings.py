@@ -208,11 +208,11 @@ def monthly_error_rates(deliveries: DataFrame, root: str, spec: AuditSpec = COMP
     run_available(agg.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
     current = latest_by_key(read_batches(spark, updates_path, MONTHLY_SCHEMA).where(F.col(BATCH) >= 0),
                             ["month", "race"])
-    progress = current.agg(F.unix_micros(F.max("seen_until")).alias("progress"))
+    progress = current.select(F.unix_micros(F.max("seen_until"))).scalar()
     end = utc_midnight_micros(F.add_months(F.col("month"), 1)) + allowance
-    return (current.crossJoin(progress)
+    return (current
             .select("month", "race", "n",
                     pct("fp", F.col("fp") + F.col("tn")).alias("fpr_pct"),
                     pct("fn", F.col("fn") + F.col("tp")).alias("fnr_pct"),
                     pct(F.col("fp") + F.col("tp"), "n").alias("selection_pct"),
-                    "late_rows", (F.col("progress") > end).alias("finalized")))
+                    "late_rows", (progress > end).alias("finalized")))
