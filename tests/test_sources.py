@@ -63,3 +63,17 @@ def test_slice_group_selectors(spark):
     assert co.slice_group(df, [{"race": "y"}, {"sex_binary": 1}]).count() == 2
     enc = df.select(co.encode_binary(F.col("race"), "x", "y").alias("e")).collect()
     assert [r.e for r in enc] == [1, 0, 1]
+
+
+def test_catalog_lists_every_job():
+    from fairscope.plans.catalog import jobs
+    names = set(jobs())
+    assert {"fairness_report", "full_audit_run", "stream_confusion_counts", "ingest_score_extracts",
+            "disparate_impact_labels", "outcome_model_coefficients"} <= names
+    assert len(names) >= 79
+
+
+def test_command_line_lists_jobs(capsys):
+    from fairscope.__main__ import main
+    assert main(["list"]) == 0
+    assert "fairness_report" in capsys.readouterr().out
