@@ -226,3 +226,30 @@ def approx_distinct_persons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 EXACT_DISTINCT_PERSONS_SQL = with_ctes(WIDE_COHORT_CTE) + (
     "SELECT race, count(*) AS rows, count(DISTINCT person_id) AS persons_approx FROM wide GROUP BY race")
+
+
+def local_monthly_fairness_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Between-group metrics per calendar month of screening in the screening agency's own time zone.
+
+    Agencies sit in several zones; a screening late on the last evening of a
+    month belongs to that month locally even when it is already the next
+    month in UTC.  The agency dimension (one row per agency) is joined on
+    ``agency_id``; adaptive execution broadcasts it when it is small.
+    Agencies without a zone fall back to UTC.
+    """
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    zones = read_table(spark, base_dir, "agencies").select("agency_id", "timezone")
+    view = (_view(spark, base_dir, keep=["agency_id", "screened_at"])
+            .where(F.col("screened_at").isNotNull())
+            .join(zones, "agency_id", "left"))
+    local = F.convert_timezone(F.lit(zone), F.coalesce(F.col("timezone"), F.lit("UTC")),
+                               F.col("screened_at").cast("timestamp_ntz"))
+    view = view.withColumn("month", F.trunc(F.to_date(local), "month"))
+    return sg.segment_metrics(view, SPEC, ["month"])
+
+
+LOCAL_MONTHLY_FAIRNESS_TREND_SQL = with_ctes(COHORT_CTE, _segment_sql(
+    "date_trunc('month', c.screened_at AT TIME ZONE coalesce(a.timezone, 'UTC'))::DATE",
+    "(SELECT c.*, a.timezone FROM cohort c LEFT JOIN agencies a USING (agency_id) "
+    "WHERE c.screened_at IS NOT NULL) c LEFT JOIN agencies a USING (agency_id)")) + (
+    f"SELECT key AS month, {_SEGMENT_METRICS_SQL} FROM seg")

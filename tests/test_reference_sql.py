@@ -64,7 +64,9 @@ def test_months_are_utc_whatever_the_session_zone(spark, data_root):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         for job, sql in [(segment_jobs.monthly_fairness_trend, segment_jobs.MONTHLY_FAIRNESS_TREND_SQL),
-                         (stream_jobs.stream_monthly_error_rates, stream_jobs.STREAM_MONTHLY_ERROR_RATES_SQL)]:
+                         (stream_jobs.stream_monthly_error_rates, stream_jobs.STREAM_MONTHLY_ERROR_RATES_SQL),
+                         (segment_jobs.local_monthly_fairness_trend,
+                          segment_jobs.LOCAL_MONTHLY_FAIRNESS_TREND_SQL)]:
             assert_same_rows(job(spark, base).toPandas(), duck(base).execute(sql).df())
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
