@@ -99,8 +99,11 @@ def confusion_counts(deliveries: DataFrame, root: str, spec: AuditSpec = COMPAS_
     def sink(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(
             "assessment_id", "v.extracted_us", "v.race", "v.cell",
-            F.pmod(F.xxhash64("assessment_id"), F.lit(buckets)).cast("int").alias("bucket"))
-        log = read_batches(spark, log_path, VERSION_SCHEMA).where(F.col(BATCH).between(0, batch_id - 1))
+            F.pmod(F.xxhash64("assessment_id"), F.lit(buckets)).cast("int").alias("bucket")).persist()
+        # At most ``buckets`` ids: listing them lets the log scan skip untouched bucket folders.
+        hit = [r[0] for r in touched.select("bucket").distinct().collect()]
+        log = (read_batches(spark, log_path, VERSION_SCHEMA)
+               .where(F.col("bucket").isin(hit) & F.col(BATCH).between(0, batch_id - 1)))
         # The changed versions feed two writes; keep them for the sink's duration
         # instead of running the batch twice.
         changed = changed_versions(touched, log).persist()
@@ -113,6 +116,7 @@ def confusion_counts(deliveries: DataFrame, root: str, spec: AuditSpec = COMPAS_
              .partitionBy("bucket", BATCH).parquet(log_path))
         finally:
             changed.unpersist()
+            touched.unpersist()
         upto = read_batches(spark, deltas_path, DELTA_SCHEMA).where(F.col(BATCH).between(0, batch_id))
         totals = (upto.groupBy("race")
                   .agg(*[F.coalesce(F.sum(F.when(F.col("cell") == c, F.col("delta"))), F.lit(0)).cast("long").alias(c)
