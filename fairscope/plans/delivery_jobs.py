@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fairscope.operators import deliveries as dv
 from fairscope.operators.metrics import fairness_report
+from fairscope.plans.audit_jobs import FAIRNESS_REPORT_SQL
 from fairscope.session import output_path
 from fairscope.sources.reports import FORMATS, read_written, write_and_reload, write_table
-from fairscope.sources.tables import read_assessments, read_table
+from fairscope.sources.tables import ASSESSMENTS_SCHEMA, read_assessments, read_table
 from fairscope.spec import COMPAS_SPEC
 
 SPEC = COMPAS_SPEC
@@ -22,8 +24,6 @@ def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _null_profile_sql() -> str:
-    from fairscope.sources.tables import ASSESSMENTS_SCHEMA
-    from pyspark.sql import types as T
     parts = []
     for f in ASSESSMENTS_SCHEMA.fields:
         empty = (f"count(*) FILTER (WHERE regexp_full_match({f.name}, '\\s*'))"
@@ -153,7 +153,6 @@ def _over_current(sql: str) -> str:
 
 
 def _fairness_report_sql() -> str:
-    from fairscope.plans.audit_jobs import FAIRNESS_REPORT_SQL
     return FAIRNESS_REPORT_SQL
 
 

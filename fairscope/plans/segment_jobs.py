@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairscope.operators import segments as sg
-from fairscope.operators.cohort import audit_view
+from fairscope.operators.cohort import audit_view, outcome_expr, prediction_expr
 from fairscope.operators.confusion import group_report
 from fairscope.operators.metrics import side_counts
 from fairscope.plans.sql_cohort import COHORT_CTE, WIDE_COHORT_CTE, with_ctes
@@ -143,11 +143,9 @@ SELECT 'all', NULL, NULL, NULL, {_CELLS_SQL} FROM cohort"""
 
 def _every_race_view(spark, base_dir):
     """Rows with any non-null race spelling and a 0/1 outcome, each spelling its own group."""
-    df = read_assessments(spark, base_dir).where(F.col("race").isNotNull())
-    spec = SPEC
-    from fairscope.operators.cohort import outcome_expr, prediction_expr
-    return df.where(F.col(spec.label).isin(0, 1)).select(
-        "race", outcome_expr(spec).alias("y"), F.col(spec.score).alias("s"), prediction_expr(spec).alias("p"))
+    df = read_assessments(spark, base_dir).where(F.col("race").isNotNull() & F.col(SPEC.label).isin(0, 1))
+    return df.select("race", outcome_expr(SPEC).alias("y"), F.col(SPEC.score).alias("s"),
+                     prediction_expr(SPEC).alias("p"))
 
 
 _ALL_RACES_CTE = """
