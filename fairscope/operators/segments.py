@@ -62,14 +62,17 @@ def rolling_metrics(monthly_counts: DataFrame, months: int = 12) -> DataFrame:
 def rollup_counts(view: DataFrame, levels: dict[str, list[str]], columns: list[str]) -> DataFrame:
     """Confusion counts at several grouping levels in one aggregation.
 
-    ``levels`` maps a level name to the columns it groups by; columns not
-    grouped at a level are NULL.  ``grouping_id`` tells a rolled-up NULL from
-    a stored NULL.
+    ``levels`` maps a level name to the columns it groups by (the first
+    level is the finest); columns not grouped at a level are NULL.
+    ``grouping_id`` tells a rolled-up NULL from a stored NULL.
     """
+    # Counts at the finest level first (partial aggregation on the rows), then
+    # the grouping sets over that small table, so raw rows are never copied
+    # once per level.
+    fine = confusion_counts(view, columns).select(*columns, *CELLS.keys(), "n")
     sets = [[F.col(c) for c in cols] for cols in levels.values()]
-    agg = view.groupingSets(sets, *columns).agg(
-        *[cell_count(a, b).alias(name) for name, (a, b) in CELLS.items()],
-        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+    agg = fine.groupingSets(sets, *columns).agg(
+        *[F.sum(c).cast("long").alias(c) for c in [*CELLS, "n"]], F.grouping_id().alias("gid"))
     level = None
     width = len(columns)
     for name, cols in levels.items():
