@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from fairscope.operators import deliveries as dv
 from fairscope.operators.metrics import fairness_report
-from fairscope.plans.audit_jobs import FAIRNESS_REPORT_SQL
+from fairscope.plans import audit_jobs
 from fairscope.session import output_path
 from fairscope.sources.reports import FORMATS, read_written, write_and_reload, write_table
 from fairscope.sources.tables import ASSESSMENTS_SCHEMA, read_assessments, read_table
@@ -153,7 +153,7 @@ def _over_current(sql: str) -> str:
 
 
 def _fairness_report_sql() -> str:
-    return FAIRNESS_REPORT_SQL
+    return audit_jobs.FAIRNESS_REPORT_SQL
 
 
 AUDIT_LATEST_DELIVERIES_SQL = _over_current(_fairness_report_sql())

@@ -24,7 +24,8 @@ def _pairs():
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = name[:-4].lower()
-                if hasattr(module, job):
+                fn = getattr(module, job, None)
+                if fn is not None and getattr(fn, "__module__", None) == module.__name__:
                     pairs.append((job, module, getattr(module, name)))
     for job, (module, sql) in SQL_FOR.items():
         pairs.append((job, module, sql))
