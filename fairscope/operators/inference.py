@@ -78,8 +78,10 @@ def two_proportion_tests(rates: DataFrame, group: str, unprivileged: str, privil
     """Per rate: gap U - P in points, pooled two-proportion z and its two-sided p-value."""
     g = F.col(group)
     pairs = rates.groupBy("rate").agg(
-        F.sum(F.when(g == unprivileged, F.col("k"))).alias("k_u"), F.sum(F.when(g == unprivileged, F.col("m"))).alias("m_u"),
-        F.sum(F.when(g == privileged, F.col("k"))).alias("k_p"), F.sum(F.when(g == privileged, F.col("m"))).alias("m_p"))
+        F.sum(F.when(g == unprivileged, F.col("k"))).alias("k_u"),
+        F.sum(F.when(g == unprivileged, F.col("m"))).alias("m_u"),
+        F.sum(F.when(g == privileged, F.col("k"))).alias("k_p"),
+        F.sum(F.when(g == privileged, F.col("m"))).alias("m_p"))
     ku, mu = F.col("k_u").cast("double"), F.col("m_u").cast("double")
     kp, mp = F.col("k_p").cast("double"), F.col("m_p").cast("double")
     both = (F.col("m_u") > 0) & (F.col("m_p") > 0)

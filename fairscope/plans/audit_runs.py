@@ -17,7 +17,7 @@ from fairscope.operators import confusion as cf
 from fairscope.operators import distribution as ds
 from fairscope.operators import metrics as mt
 from fairscope.plans.sql_cohort import COHORT_CTE, with_ctes
-from fairscope.session import output_path
+from fairscope.session import job_path
 from fairscope.sources.reports import read_written, write_and_reload, write_table, write_tables
 from fairscope.sources.tables import read_assessments
 from fairscope.spec import AuditSpec, COMPAS_SPEC
@@ -67,12 +67,12 @@ def run_full_audit(assessments: DataFrame, root: str, spec: AuditSpec = COMPAS_S
 
 def full_audit_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole audit on the screening table, write every result table, return the fairness report."""
-    return run_full_audit(read_assessments(spark, base_dir), output_path(spark, "full_audit"))
+    return run_full_audit(read_assessments(spark, base_dir), job_path(spark, "full_audit", base_dir))
 
 
 def fairness_metrics_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the role columns (counts written), then the six library metrics as one row."""
-    root = output_path(spark, "fairness_metrics_run")
+    root = job_path(spark, "fairness_metrics_run", base_dir)
     summary = summarize(read_assessments(spark, base_dir), root)
     write_table(co.validate_dataset(summary, COMPAS_SPEC).coalesce(1), f"{root}/validate_dataset")
     return mt.fairness_metrics(summary, COMPAS_SPEC, mt.REPORT_METRICS[:6])
@@ -107,7 +107,7 @@ def figure_tables(summary: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> dict[str
 
 def figure_tables_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data behind the audit's figures as one long table; each figure also gets its own folder."""
-    root = output_path(spark, "figure_tables_run")
+    root = job_path(spark, "figure_tables_run", base_dir)
     summary = summarize(read_assessments(spark, base_dir), root)
     figures = figure_tables(summary)
     tables = audit_tables(summary)
@@ -144,7 +144,7 @@ UNION ALL SELECT 'confusion_pct', race, 'actual=1,predicted=1', tp::DOUBLE / NUL
 
 def error_rate_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-group error rates, prediction rate, mean score and size with the FPR and FNR gaps; written."""
-    root = output_path(spark, "error_rate_report_run")
+    root = job_path(spark, "error_rate_report_run", base_dir)
     summary = summarize(read_assessments(spark, base_dir), root)
     view = _outcome_view(summary, COMPAS_SPEC)
     report = cf.error_rate_report(view, COMPAS_SPEC.group, COMPAS_SPEC.unprivileged, COMPAS_SPEC.privileged)

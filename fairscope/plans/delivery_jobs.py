@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from fairscope.operators import deliveries as dv
 from fairscope.operators.metrics import fairness_report
 from fairscope.plans import audit_jobs
-from fairscope.session import output_path
+from fairscope.session import job_path
 from fairscope.sources.reports import FORMATS, read_written, write_and_reload, write_table
 from fairscope.sources.tables import ASSESSMENTS_SCHEMA, read_assessments, read_table
 from fairscope.spec import COMPAS_SPEC
@@ -74,7 +74,7 @@ FROM d GROUP BY agency_id"""
 def dedupe_assessment_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest delivered version of each screening, written as a table and read back."""
     latest = dv.dedupe_deliveries(read_assessments(spark, base_dir))
-    return write_and_reload(latest, output_path(spark, "deliveries", "current_assessments"))
+    return write_and_reload(latest, job_path(spark, "deliveries", base_dir, "current_assessments"))
 
 
 DEDUPE_ASSESSMENT_DELIVERIES_SQL = """
@@ -99,8 +99,10 @@ def upsert_outcome_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     assessments = read_assessments(spark, base_dir)
     updates = read_table(spark, base_dir, "outcome_updates")
     current = dv.dedupe_deliveries(assessments)
-    write_table(dv.orphan_updates(current, updates), output_path(spark, "outcomes", "unknown_screening_updates"))
-    return write_and_reload(dv.merge_outcomes(current, updates), output_path(spark, "outcomes", "current_screenings"))
+    write_table(dv.orphan_updates(current, updates),
+                job_path(spark, "outcomes", base_dir, "unknown_screening_updates"))
+    return write_and_reload(dv.merge_outcomes(current, updates),
+                            job_path(spark, "outcomes", base_dir, "current_screenings"))
 
 
 UPSERT_OUTCOME_UPDATES_SQL = """
@@ -126,7 +128,7 @@ def audit_latest_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the fairness report as Parquet, CSV and JSON and read each folder back."""
     report = fairness_report(read_assessments(spark, base_dir), SPEC)
-    return round_trip(report, output_path(spark, "report_round_trip"))
+    return round_trip(report, job_path(spark, "report_round_trip", base_dir))
 
 
 def round_trip(report: DataFrame, root: str) -> DataFrame:

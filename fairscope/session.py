@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -52,3 +53,9 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, e.g. ``output_path(spark, "audit", "report")``."""
     return "/".join([shared_dir(spark), *parts])
+
+
+def job_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
+    """Output folder of ``job`` run on input ``source``: one per (job, input), replaced on rerun."""
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return output_path(spark, job, tag, *parts)

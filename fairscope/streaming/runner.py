@@ -10,13 +10,11 @@ transactional table format.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fairscope.session import output_path
+from fairscope.session import job_path
 from fairscope.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
@@ -38,8 +36,7 @@ def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
     """Output and checkpoint folder of a streaming job, distinct per source."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return output_path(spark, "streams", job, tag)
+    return job_path(spark, f"streams/{job}", source)
 
 
 def with_batch(schema: T.StructType) -> T.StructType:
