@@ -77,3 +77,12 @@ def test_command_line_lists_jobs(capsys):
     from fairscope.__main__ import main
     assert main(["list"]) == 0
     assert "fairness_report" in capsys.readouterr().out
+
+
+def test_outputs_of_different_inputs_stay_apart(spark, data_root, odd_dir):
+    from fairscope.plans import delivery_jobs
+    small = delivery_jobs.dedupe_assessment_deliveries(spark, f"{data_root}/sf0.001")
+    other = delivery_jobs.dedupe_assessment_deliveries(spark, odd_dir)
+    ids_small = {r.assessment_id for r in read_assessments(spark, f"{data_root}/sf0.001").collect()}
+    assert {r.assessment_id for r in small.collect()} == ids_small
+    assert other.count() == read_assessments(spark, odd_dir).select("assessment_id").distinct().count()
