@@ -85,8 +85,8 @@ def two_proportion_tests(rates: DataFrame, group: str, unprivileged: str, privil
     ku, mu = F.col("k_u").cast("double"), F.col("m_u").cast("double")
     kp, mp = F.col("k_p").cast("double"), F.col("m_p").cast("double")
     both = (F.col("m_u") > 0) & (F.col("m_p") > 0)
-    pooled = (ku + kp) / (mu + mp)
-    se = F.sqrt(pooled * (1 - pooled) * (1 / mu + 1 / mp))
+    pooled = F.try_divide(ku + kp, mu + mp)
+    se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), mu) + F.try_divide(F.lit(1.0), mp)))
     z = F.when(both & (se > 0), (ku / mu - kp / mp) / se)
     return (pairs.select("rate", F.when(both, (ku / mu - kp / mp) * 100.0).alias("gap_pp"), z.alias("z"))
             .withColumn("p_value", two_sided_normal_p("z")))

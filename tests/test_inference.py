@@ -131,3 +131,14 @@ def test_approx_quantiles_within_rank_bound(spark, sf001):
         assert lo <= hi, "value must be one of the cell's values"
         target = math.ceil(r.quantile * n)
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_z_test_with_an_empty_denominator(spark):
+    # Made-up rows: the unprivileged group has no negative rows, so its FPR is undefined.
+    rows = [("African-American", 1, 7), ("African-American", 1, 2), ("Caucasian", 0, 6), ("Caucasian", 1, 3)]
+    df = spark.createDataFrame(rows, "race string, two_year_recid int, decile_score int")
+    counts = cf.confusion_counts(co.audit_view(df), ["race"])
+    out = {r.rate: r for r in inf.two_proportion_tests(inf.rate_counts(counts, "race"), "race",
+                                                        "African-American", "Caucasian").collect()}
+    assert out["fpr"].gap_pp is None and out["fpr"].z is None and out["fpr"].p_value is None
+    assert out["base"].gap_pp == pytest.approx(50.0)
