@@ -251,3 +251,32 @@ LOCAL_MONTHLY_FAIRNESS_TREND_SQL = with_ctes(COHORT_CTE, _segment_sql(
     "(SELECT c.*, a.timezone FROM cohort c LEFT JOIN agencies a USING (agency_id) "
     "WHERE c.screened_at IS NOT NULL) c LEFT JOIN agencies a USING (agency_id)")) + (
     f"SELECT key AS month, {_SEGMENT_METRICS_SQL} FROM seg")
+
+
+def charge_degree(col):
+    """'F' (felony) or 'M' (misdemeanour) from the delivered degree text, whatever its case,
+    spacing or class suffix ('f', ' M', '(F3)', '(M1)'); NULL for anything else."""
+    letter = F.regexp_extract(F.upper(col), r"([FM])", 1)
+    return F.when(letter != "", letter)
+
+
+def charge_degree_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group report per race group and charge degree (felony, misdemeanour, other as NULL)."""
+    view = _view(spark, base_dir, keep=["c_charge_degree"]).withColumn(
+        "charge_degree", charge_degree(F.col("c_charge_degree")))
+    return group_report(view, [SPEC.group, "charge_degree"])
+
+
+CHARGE_DEGREE_REPORT_SQL = with_ctes(COHORT_CTE) + """,
+d AS (SELECT *, NULLIF(regexp_extract(upper(c_charge_degree), '([FM])', 1), '') AS charge_degree FROM cohort),
+counts AS (
+  SELECT race, charge_degree,
+         count(*) FILTER (WHERE y = 0 AND p = 0) AS tn, count(*) FILTER (WHERE y = 0 AND p = 1) AS fp,
+         count(*) FILTER (WHERE y = 1 AND p = 0) AS fn, count(*) FILTER (WHERE y = 1 AND p = 1) AS tp,
+         count(*) AS n, avg(decile_score) AS mean_score
+  FROM d GROUP BY race, charge_degree)
+SELECT race, charge_degree,
+       coalesce(fp::DOUBLE / NULLIF(fp + tn, 0) * 100, 0.0) AS fpr_pct,
+       coalesce(fn::DOUBLE / NULLIF(fn + tp, 0) * 100, 0.0) AS fnr_pct,
+       (fp + tp)::DOUBLE / n * 100 AS ppr_pct, mean_score, n
+FROM counts"""

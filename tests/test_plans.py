@@ -81,3 +81,11 @@ def test_hot_screening_collapses(spark, sf001):
     copies = hot.crossJoin(spark.range(base.count()).select(F.lit(1).alias("_k"))).drop("_k")
     out = dv.dedupe_deliveries(base.unionByName(copies))
     assert out.count() == base.select("assessment_id").distinct().count()
+
+
+def test_extract_parsing_stays_in_the_jvm(spark, sf001):
+    from fairscope.sources import extracts as ex
+    from fairscope.sources.tables import read_table
+    text = plan_text(ex.quarantine_report(ex.classify_lines(read_table(spark, sf001, "score_extracts"))))
+    assert "Python" not in text
+    assert "regexp_extract_all" in text
