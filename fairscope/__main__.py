@@ -20,6 +20,7 @@ def main(argv=None) -> int:
     run.add_argument("base_dir", help="folder holding <table>.parquet files")
     run.add_argument("--out", help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    run.add_argument("--replace", action="store_true", help="replace an existing --out folder")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     run.add_argument("--rows", type=int, default=50, help="rows to print when not writing")
     args = parser.parse_args(argv)
@@ -39,7 +40,7 @@ def main(argv=None) -> int:
     spark = build_session(args.master)
     result = catalog[args.job](spark, args.base_dir)
     if args.out:
-        write_table(result, args.out, args.format)
+        write_table(result, args.out, args.format, replace=args.replace)
     else:
         result.show(args.rows, truncate=False)
     return 0

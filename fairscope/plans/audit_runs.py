@@ -23,9 +23,10 @@ from fairscope.sources.tables import read_assessments
 from fairscope.spec import AuditSpec, COMPAS_SPEC
 
 
-def summarize(assessments: DataFrame, root: str, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
+def summarize(assessments: DataFrame, root: str, spec: AuditSpec = COMPAS_SPEC, replace: bool = False) -> DataFrame:
     """Scan the screenings once into the weighted cohort summary, persisted under ``root``."""
-    return write_and_reload(co.cohort_summary(assessments, spec).coalesce(1), f"{root}/cohort_summary")
+    return write_and_reload(co.cohort_summary(assessments, spec).coalesce(1), f"{root}/cohort_summary",
+                            replace=replace)
 
 
 def _outcome_view(summary: DataFrame, spec: AuditSpec) -> DataFrame:
@@ -57,24 +58,28 @@ def audit_tables(summary: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> dict[str,
     }
 
 
-def run_full_audit(assessments: DataFrame, root: str, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
-    """Write every audit table under ``root`` and return the fairness report as written."""
+def run_full_audit(assessments: DataFrame, root: str, spec: AuditSpec = COMPAS_SPEC,
+                   replace: bool = False) -> DataFrame:
+    """Write every audit table under ``root`` and return the fairness report as written.
+
+    With ``replace`` a rerun replaces the tables of an earlier run under the same root.
+    """
     spark = assessments.sparkSession
-    tables = audit_tables(summarize(assessments, root, spec), spec)
-    write_tables(tables, root)
+    tables = audit_tables(summarize(assessments, root, spec, replace), spec)
+    write_tables(tables, root, replace=replace)
     return read_written(spark, f"{root}/fairness_report", tables["fairness_report"].schema)
 
 
 def full_audit_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole audit on the screening table, write every result table, return the fairness report."""
-    return run_full_audit(read_assessments(spark, base_dir), job_path(spark, "full_audit", base_dir))
+    return run_full_audit(read_assessments(spark, base_dir), job_path(spark, "full_audit", base_dir), replace=True)
 
 
 def fairness_metrics_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the role columns (counts written), then the six library metrics as one row."""
     root = job_path(spark, "fairness_metrics_run", base_dir)
-    summary = summarize(read_assessments(spark, base_dir), root)
-    write_table(co.validate_dataset(summary, COMPAS_SPEC).coalesce(1), f"{root}/validate_dataset")
+    summary = summarize(read_assessments(spark, base_dir), root, replace=True)
+    write_table(co.validate_dataset(summary, COMPAS_SPEC).coalesce(1), f"{root}/validate_dataset", replace=True)
     return mt.fairness_metrics(summary, COMPAS_SPEC, mt.REPORT_METRICS[:6])
 
 
@@ -108,11 +113,11 @@ def figure_tables(summary: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> dict[str
 def figure_tables_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data behind the audit's figures as one long table; each figure also gets its own folder."""
     root = job_path(spark, "figure_tables_run", base_dir)
-    summary = summarize(read_assessments(spark, base_dir), root)
+    summary = summarize(read_assessments(spark, base_dir), root, replace=True)
     figures = figure_tables(summary)
     tables = audit_tables(summary)
     write_tables({**figures, "score_quartiles": tables["score_quartiles"],
-                  "score_density": tables["score_density"]}, root)
+                  "score_density": tables["score_density"]}, root, replace=True)
     out = None
     for name, table in figures.items():
         back = read_written(spark, f"{root}/{name}", table.schema)
@@ -145,7 +150,7 @@ UNION ALL SELECT 'confusion_pct', race, 'actual=1,predicted=1', tp::DOUBLE / NUL
 def error_rate_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-group error rates, prediction rate, mean score and size with the FPR and FNR gaps; written."""
     root = job_path(spark, "error_rate_report_run", base_dir)
-    summary = summarize(read_assessments(spark, base_dir), root)
+    summary = summarize(read_assessments(spark, base_dir), root, replace=True)
     view = _outcome_view(summary, COMPAS_SPEC)
     report = cf.error_rate_report(view, COMPAS_SPEC.group, COMPAS_SPEC.unprivileged, COMPAS_SPEC.privileged)
-    return write_and_reload(report.coalesce(1), f"{root}/error_rate_report")
+    return write_and_reload(report.coalesce(1), f"{root}/error_rate_report", replace=True)

@@ -74,7 +74,7 @@ FROM d GROUP BY agency_id"""
 def dedupe_assessment_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest delivered version of each screening, written as a table and read back."""
     latest = dv.dedupe_deliveries(read_assessments(spark, base_dir))
-    return write_and_reload(latest, job_path(spark, "deliveries", base_dir, "current_assessments"))
+    return write_and_reload(latest, job_path(spark, "deliveries", base_dir, "current_assessments"), replace=True)
 
 
 DEDUPE_ASSESSMENT_DELIVERIES_SQL = """
@@ -100,9 +100,9 @@ def upsert_outcome_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     updates = read_table(spark, base_dir, "outcome_updates")
     current = dv.dedupe_deliveries(assessments)
     write_table(dv.orphan_updates(current, updates),
-                job_path(spark, "outcomes", base_dir, "unknown_screening_updates"))
+                job_path(spark, "outcomes", base_dir, "unknown_screening_updates"), replace=True)
     return write_and_reload(dv.merge_outcomes(current, updates),
-                            job_path(spark, "outcomes", base_dir, "current_screenings"))
+                            job_path(spark, "outcomes", base_dir, "current_screenings"), replace=True)
 
 
 UPSERT_OUTCOME_UPDATES_SQL = """
@@ -128,16 +128,16 @@ def audit_latest_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the fairness report as Parquet, CSV and JSON and read each folder back."""
     report = fairness_report(read_assessments(spark, base_dir), SPEC)
-    return round_trip(report, job_path(spark, "report_round_trip", base_dir))
+    return round_trip(report, job_path(spark, "report_round_trip", base_dir), replace=True)
 
 
-def round_trip(report: DataFrame, root: str) -> DataFrame:
+def round_trip(report: DataFrame, root: str, replace: bool = False) -> DataFrame:
     """Persist ``report`` once per format under ``root`` and union what is read back."""
     spark = report.sparkSession
     parts = []
     for fmt in FORMATS:
         path = f"{root}/{fmt}"
-        write_table(report.coalesce(1), path, fmt)
+        write_table(report.coalesce(1), path, fmt, replace)
         back = read_written(spark, path, report.schema, fmt)
         parts.append(back.select(F.lit(fmt).alias("format"), *report.columns))
     out = parts[0]

@@ -55,8 +55,10 @@ def test_full_audit_writes_tables_equal_to_jobs(spark, sf001, tmp_path):
         expected = job(spark, sf001)
         written = read_written(spark, f"{root}/{name}", expected.schema)
         assert_same_rows(written.toPandas(), expected.toPandas(), rel=1e-9)
-    # A rerun replaces the outputs rather than appending.
-    audit_runs.run_full_audit(read_assessments(spark, sf001), root)
+    # A rerun replaces the outputs rather than appending, but only when asked to.
+    with pytest.raises(Exception):
+        audit_runs.run_full_audit(read_assessments(spark, sf001), root)
+    audit_runs.run_full_audit(read_assessments(spark, sf001), root, replace=True)
     assert read_written(spark, f"{root}/fairness_report", report.schema).count() == 8
 
 
