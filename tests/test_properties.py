@@ -106,3 +106,12 @@ def test_metrics_match_plain_counting(spark, rows):
             assert got[name] is None, name
         else:
             assert got[name] == pytest.approx(value), name
+
+
+def test_repartitioning_leaves_metrics_unchanged(spark, sf001):
+    df = read_assessments(spark, sf001)
+    a = mt.fairness_metrics(df).first().asDict()
+    b = mt.fairness_metrics(df.repartition(7, "assessment_id")).first().asDict()
+    c = mt.fairness_metrics(df.coalesce(1)).first().asDict()
+    for name, value in a.items():
+        assert b[name] == pytest.approx(value) and c[name] == pytest.approx(value)

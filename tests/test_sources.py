@@ -86,3 +86,15 @@ def test_outputs_of_different_inputs_stay_apart(spark, data_root, odd_dir):
     ids_small = {r.assessment_id for r in read_assessments(spark, f"{data_root}/sf0.001").collect()}
     assert {r.assessment_id for r in small.collect()} == ids_small
     assert other.count() == read_assessments(spark, odd_dir).select("assessment_id").distinct().count()
+
+
+def test_command_line_writes_only_when_asked_to_replace(spark, data_root, tmp_path):
+    from fairscope.__main__ import main
+    out = str(tmp_path / "report")
+    base = f"{data_root}/sf0.001"
+    assert main(["run", "group_report", base, "--out", out, "--format", "csv"]) == 0
+    first = spark.read.option("header", True).csv(out).count()
+    with pytest.raises(Exception):
+        main(["run", "group_report", base, "--out", out, "--format", "csv"])
+    assert main(["run", "group_report", base, "--out", out, "--format", "csv", "--replace"]) == 0
+    assert spark.read.option("header", True).csv(out).count() == first == 2
