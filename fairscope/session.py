@@ -33,21 +33,23 @@ def build_session(master: str | None = None, app_name: str = "fairscope", conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder the cluster shares for checkpoints and written tables.
+    """The folder the cluster shares for checkpoints and written tables, the same in every session.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  Only a local-mode session without one gets a fresh temporary
-    folder, since there every task sees the same disk.
+    It is the one configured as ``spark.checkpoint.dir``, or else given to
+    ``SparkContext.setCheckpointDir``.  Only a local-mode session without
+    either gets a fresh temporary folder, since there every task sees the
+    same disk.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    found = sc.getConf().get("spark.checkpoint.dir", None)
     if found:
         return found.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="fairscope-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fairscope-"))
+    # Spark puts a new folder for each session under the one it was given.
+    return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
