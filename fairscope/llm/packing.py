@@ -25,9 +25,11 @@ from fairscope.llm.common import encoded, split_words, text_slices
 
 WINDOW = 4096
 END_ID = 2
+#: Stands between words that are tokenised together; a control character with a token of its own.
+MARK = "\x01"
 BINS = 128
 CHUNK_TOKENS = 4_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -51,31 +53,32 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = self.tokenizer.token_to_id("<|endoftext|>")
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.clear()
 
     def clear(self) -> None:
+        """Forget all words; entry 0 is the end id."""
         self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        self.ids = np.array([END_ID], np.uint32)
+        self.ends = np.array([0, 1], np.int64)
 
     def learn(self, words: list[str]) -> None:
-        """Tokenise new words in one call, with a control token between them."""
-        odd = [w for w in words if "<|" in w]
-        words = [w for w in words if "<|" not in w]
-        found = [np.zeros(0, np.uint32)]
-        sizes = [np.zeros(0, np.int64)]
+        """Tokenise new words together, with a mark of its own token between them."""
+        odd = [w for w in words if MARK in w]
+        words = [w for w in words if MARK not in w]
+        found, sizes = [self.ids], [np.zeros(0, np.int64)]
         for i in range(0, len(words), 5000):
-            text = "<|endoftext|>".join(words[i:i + 5000]) + "<|endoftext|>"
+            text = f" {MARK} ".join([*words[i:i + 5000], ""])
             ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            marks = np.flatnonzero(ids == self.mark)
-            sizes.append(np.diff(marks, prepend=-1) - 1)
-            found.append(np.delete(ids, marks))
+            marks = ids == self.mark
+            sizes.append(np.diff(np.flatnonzero(marks), prepend=-1) - 1)
+            found.append(ids[~marks])
         for word in odd:
             found.append(np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32))
             sizes.append(np.array([len(found[-1])]))
-        self.known.update(zip(words + odd, range(len(self.known), len(self.known) + len(words) + len(odd)), strict=True))
-        self.ids = np.concatenate([self.ids, *found])
+        start = len(self.ends) - 1
+        self.known.update(zip(words + odd, range(start, start + len(words) + len(odd)), strict=True))
+        self.ids = np.concatenate(found)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,11 +91,17 @@ class WordTokenizer:
         if new := [w for w in distinct if w not in self.known]:
             self.learn(new)
         at = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))[index]
-        sizes, first = np.diff(self.ends)[at], self.ends[at]
+        at = np.insert(at, bounds[1:], 0)
+        sizes = np.diff(self.ends)[at]
         placed = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(first - placed[:-1], sizes) + np.arange(placed[-1])]
-        ends = placed[bounds[1:]]
-        return np.insert(ids, ends, END_ID), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
+        ids = self.ids[np.repeat((self.ends[at] - placed[:-1]).astype(np.int32), sizes) + np.arange(placed[-1], dtype=np.int32)]
+        return ids, placed[bounds + np.arange(len(bounds))]
+
+
+@lru_cache(1)
+def tokenizer_of(path: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, so that its tasks share the words learned."""
+    return WordTokenizer(path)
 
 
 @lru_cache(1)
@@ -201,7 +210,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, with_tokens: bool = Tru
     schema = T.StructType([*PIECES.fields, *([TOKENS] if with_tokens else [])])
 
     def run(batches):
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = tokenizer_of(tokenizer_file)
         next_id = TaskContext.get().partitionId() << 32
         held: list[tuple] = []
 
