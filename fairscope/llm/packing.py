@@ -88,9 +88,11 @@ class WordTokenizer:
         distinct = distinct.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.clear()
-        if new := [w for w in distinct if w not in self.known]:
-            self.learn(new)
-        at = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))[index]
+        at = list(map(self.known.get, distinct))
+        if None in at:
+            self.learn([w for w, k in zip(distinct, at, strict=True) if k is None])
+            at = list(map(self.known.__getitem__, distinct))
+        at = np.array(at, np.int64)[index]
         at = np.insert(at, bounds[1:], 0)
         sizes = np.diff(self.ends)[at]
         placed = np.concatenate([[0], np.cumsum(sizes)])
@@ -114,6 +116,7 @@ def combinations(bins: int) -> np.ndarray:
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """``x >= 0`` with the least ``|a x - b|`` (active-set method of Lawson and Hanson)."""
     x, active = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
+    square, right = a.T @ a + 1e-9 * np.eye(a.shape[1]), a.T @ b
     for _ in range(3 * a.shape[0]):
         gain = np.where(active, -np.inf, a.T @ (b - a @ x))
         if gain.max() <= 1e-6 * max(1.0, b.max()):
@@ -121,7 +124,7 @@ def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         active[gain.argmax()] = True
         while True:
             solved = np.zeros_like(x)
-            solved[active] = np.linalg.lstsq(a[:, active], b, rcond=None)[0]
+            solved[active] = np.linalg.solve(square[np.ix_(active, active)], right[active])
             bad = active & (solved <= 0)
             if not bad.any():
                 x = solved
