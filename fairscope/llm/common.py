@@ -29,6 +29,7 @@ def text_slices(batches, column: str, max_bytes: int = 8 << 20) -> Iterator[pa.R
         for start, end in zip(cuts, cuts[1:], strict=False):
             if end > start:
                 yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarray]:

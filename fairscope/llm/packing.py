@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,27 +58,26 @@ class WordTokenizer:
         self.clear()
 
     def clear(self) -> None:
-        """Forget all words; entry 0 is the end id."""
-        self.known: dict[str, int] = {}
+        """Forget all words; entry 0 of the ids is the end id."""
+        self.known = pa.array([], pa.string())
         self.ids = np.array([END_ID], np.uint32)
         self.ends = np.array([0, 1], np.int64)
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, new: pa.Array) -> None:
         """Tokenise new words together, with a mark of its own token between them."""
-        odd = [w for w in words if MARK in w]
-        words = [w for w in words if MARK not in w]
+        odd = pc.match_substring(new, MARK)
         found, sizes = [self.ids], [np.zeros(0, np.int64)]
-        for i in range(0, len(words), 5000):
-            text = f" {MARK} ".join([*words[i:i + 5000], ""])
+        plain = new.filter(pc.invert(odd))
+        for i in range(0, len(plain), 5000):
+            text = f" {MARK} ".join([*plain.slice(i, 5000).to_pylist(), ""])
             ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             marks = ids == self.mark
             sizes.append(np.diff(np.flatnonzero(marks), prepend=-1) - 1)
             found.append(ids[~marks])
-        for word in odd:
+        for word in new.filter(odd).to_pylist():
             found.append(np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32))
             sizes.append(np.array([len(found[-1])]))
-        start = len(self.ends) - 1
-        self.known.update(zip(words + odd, range(start, start + len(words) + len(odd)), strict=True))
+        self.known = pa.concat_arrays([self.known, plain, new.filter(odd)])
         self.ids = np.concatenate(found)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
 
@@ -85,14 +85,16 @@ class WordTokenizer:
         """The ids of all texts in a row, each text's followed by the end id, and the texts' offsets."""
         words, bounds = split_words(texts)
         index, distinct = encoded(words)
-        distinct = distinct.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.clear()
-        at = list(map(self.known.get, distinct))
-        if None in at:
-            self.learn([w for w, k in zip(distinct, at, strict=True) if k is None])
-            at = list(map(self.known.__getitem__, distinct))
-        at = np.array(at, np.int64)[index]
+        at = pc.index_in(distinct, value_set=self.known)
+        missing = pc.is_null(at).to_numpy(zero_copy_only=False)
+        at = pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        if missing.any():
+            start, new = len(self.known), distinct.filter(pa.array(missing))
+            self.learn(new)
+            at[missing] = start + pc.index_in(new, value_set=self.known.slice(start)).to_numpy()
+        at = at[index] + 1
         at = np.insert(at, bounds[1:], 0)
         sizes = np.diff(self.ends)[at]
         placed = np.concatenate([[0], np.cumsum(sizes)])

@@ -55,9 +55,10 @@ class SortedLists:
         return self.ids[left][order], score[order]
 
 
-def usable(vector: Column) -> Column:
+def usable(vector: str | Column) -> Column:
     """Neither null nor holding null, NaN or infinite components."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    vector = F.col(vector) if isinstance(vector, str) else vector
     return vector.isNotNull() & F.forall(vector, finite)
 
 

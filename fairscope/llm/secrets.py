@@ -39,6 +39,7 @@ SHAPES = [
 STATES = 3  # outside, begin, inside
 SIDE = 4  # words on either side of a training window's centre
 SAMPLE_DOCUMENTS = 3000
+SLICE_BYTES = 4 << 20
 
 
 def shapes(distinct: pa.Array) -> np.ndarray:
@@ -123,7 +124,7 @@ def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> ChainModel | No
     sample = hash_sample(docs.select("doc_id", "text").where("doc_id is not null and text is not null"), "doc_id", documents)
 
     def cut(batches):
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", SLICE_BYTES):
             rows, tags = [], []
             for text in part.column("text").to_pylist():
                 places = word_places(text)
@@ -233,7 +234,7 @@ def find_secrets(docs: DataFrame, model: ChainModel | None) -> DataFrame:
     null or empty text has no spans; repeated rows and null ids are kept.
     """
     def run(batches):
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", SLICE_BYTES):
             spans = [[{"start": a, "end": b, "kind": k} for a, b, k in x] for x in spans_of_batch(part.column("text"), model)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])))],
                                              names=["doc_id", "spans"])
@@ -244,7 +245,7 @@ def find_secrets(docs: DataFrame, model: ChainModel | None) -> DataFrame:
 def redact_secrets(docs: DataFrame, model: ChainModel | None, mask: str = "[secret]") -> DataFrame:
     """The same rows and columns with each secret in ``text`` replaced by ``mask``."""
     def run(batches):
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", SLICE_BYTES):
             texts = part.column("text").to_pylist()
             for i, spans in enumerate(spans_of_batch(part.column("text"), model)):
                 kept, at = [], 0
