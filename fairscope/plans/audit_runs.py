@@ -25,7 +25,7 @@ from fairscope.spec import AuditSpec, COMPAS_SPEC
 
 def summarize(assessments: DataFrame, root: str, spec: AuditSpec = COMPAS_SPEC, replace: bool = False) -> DataFrame:
     """Scan the screenings once into the weighted cohort summary, persisted under ``root``."""
-    return write_and_reload(co.cohort_summary(assessments, spec).coalesce(1), f"{root}/cohort_summary",
+    return write_and_reload(co.cohort_summary(assessments, spec), f"{root}/cohort_summary",
                             replace=replace)
 
 

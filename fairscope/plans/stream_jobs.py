@@ -19,7 +19,7 @@ from fairscope.streaming.runner import stream_root, table_stream
 
 def stream_confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-group confusion counts over streamed deliveries, latest delivery per screening."""
-    root = stream_root(spark, "confusion_counts", base_dir)
+    root = stream_root(spark, "confusion_counts", base_dir, "assessments")
     return ss.confusion_counts(table_stream(spark, base_dir, "assessments"), root)
 
 
@@ -35,7 +35,7 @@ FROM cohort GROUP BY race"""
 
 def stream_monthly_error_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (month, race) error rates over streamed deliveries, late deliveries counted apart."""
-    root = stream_root(spark, "monthly_error_rates", base_dir)
+    root = stream_root(spark, "monthly_error_rates", base_dir, "assessments")
     out = ss.monthly_error_rates(table_stream(spark, base_dir, "assessments"), root)
     return out.drop("finalized")
 
@@ -60,7 +60,7 @@ FROM k"""
 
 def stream_outcome_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current observed outcome per screening over streamed outcome observations."""
-    root = stream_root(spark, "outcome_upsert", base_dir)
+    root = stream_root(spark, "outcome_upsert", base_dir, "outcome_updates")
     return so.outcome_upsert(table_stream(spark, base_dir, "outcome_updates"), root)
 
 
@@ -79,7 +79,7 @@ FROM agg a LEFT JOIN best b USING (assessment_id)"""
 
 def stream_fairness_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-agency selection-rate DI and FPR gap over streamed deliveries, with an alert flag."""
-    root = stream_root(spark, "fairness_monitor", base_dir)
+    root = stream_root(spark, "fairness_monitor", base_dir, "assessments")
     return ss.fairness_monitor(table_stream(spark, base_dir, "assessments"), root)
 
 
@@ -106,6 +106,6 @@ FROM m"""
 
 def incremental_extract_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed rows of extract files ingested as they arrive, each file once."""
-    root = stream_root(spark, "extract_ingest", base_dir)
+    root = stream_root(spark, "extract_ingest", base_dir, "score_extracts")
     typed, _ = sx.incremental_ingest(table_stream(spark, base_dir, "score_extracts"), root)
     return typed

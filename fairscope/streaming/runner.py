@@ -18,6 +18,11 @@ from fairscope.session import job_path
 from fairscope.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
+MAX_FILES = 1000
+FILES_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("length", T.LongType()),
+    T.StructField("modified_us", T.LongType()),
+])
 
 
 def file_stream(spark: SparkSession, folder: str, name_glob: str, schema: T.StructType,
@@ -30,13 +35,31 @@ def file_stream(spark: SparkSession, folder: str, name_glob: str, schema: T.Stru
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The table ``<base_dir>/<name>.parquet`` read as a stream."""
-    return file_stream(spark, base_dir, f"{name}.parquet", SCHEMAS[name])
-
-
-def stream_root(spark: SparkSession, job: str, source: str) -> str:
-    """Output and checkpoint folder of a streaming job, distinct per source."""
-    return job_path(spark, f"streams/{job}", source)
+    """The table ``<base_dir>/<name>.parquet``, one file or a folder of part files, read as a stream.
+
+    A backlog is taken in batches of at most ``MAX_FILES`` files.
+    """
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", MAX_FILES)
+            .parquet(f"{base_dir}/{name}.parquet"))
+
+
+def stream_root(spark: SparkSession, job: str, base_dir: str, table: str) -> str:
+    """Output and checkpoint folder of a streaming job over a table, distinct per source.
+
+    New files continue the stream.  If a file seen before was rewritten or is gone, its rows are already
+    part of the old result, so the job starts over in a new folder.
+    """
+    root = job_path(spark, f"streams/{job}", base_dir)
+    files = (spark.read.format("binaryFile").load(f"{base_dir}/{table}.parquet")
+             .select("path", "length", F.unix_micros("modificationTime").alias("modified_us")))
+    ensure_table(spark, f"{root}/files", FILES_SCHEMA)
+    seen = read_batches(spark, f"{root}/files", FILES_SCHEMA)
+    run = seen.select(F.max(BATCH)).first()[0]
+    known = seen.where(F.col(BATCH) == run)
+    if run is None or known.join(files, FILES_SCHEMA.names, "left_anti").limit(1).count():
+        run = 0 if run is None else run + 1
+    write_batch(files, f"{root}/files", run)
+    return f"{root}/{run}"
 
 
 def with_batch(schema: T.StructType) -> T.StructType:

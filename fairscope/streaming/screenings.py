@@ -121,13 +121,13 @@ def confusion_counts(deliveries: DataFrame, root: str, spec: AuditSpec = COMPAS_
         totals = (upto.groupBy("race")
                   .agg(*[F.coalesce(F.sum(F.when(F.col("cell") == c, F.col("delta"))), F.lit(0)).cast("long").alias(c)
                          for c in CELLS])
-                  .withColumn("n", sum((F.col(c) for c in CELLS), F.lit(0)).cast("long"))
-                  .where(F.col("n") > 0))
+                  .withColumn("n", sum((F.col(c) for c in CELLS), F.lit(0)).cast("long")))
+        # Groups that emptied are written as zeros, so that this batch replaces the previous totals.
         write_batch(totals, counts_path, batch_id)
 
     run_available(latest.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
     counts = read_batches(spark, counts_path, COUNTS_SCHEMA).where(F.col(BATCH) >= 0)
-    return last_batch(counts)
+    return last_batch(counts).where(F.col("n") > 0)
 
 
 MONITOR_SCHEMA = T.StructType([
@@ -181,6 +181,9 @@ MONTHLY_SCHEMA = T.StructType([
 ])
 
 
+FINAL_SCHEMA = T.StructType([T.StructField("month", T.DateType())])
+
+
 def monthly_error_rates(deliveries: DataFrame, root: str, spec: AuditSpec = COMPAS_SPEC,
                         allowance_days: int = 90) -> DataFrame:
     """Per (screening month, group) error rates over a delivery stream, late rows counted apart.
@@ -188,11 +191,13 @@ def monthly_error_rates(deliveries: DataFrame, root: str, spec: AuditSpec = COMP
     A row is late when it was delivered more than ``allowance_days`` after
     the end of its month.  The streaming aggregation keeps one state row per
     (month, group); a month is final once the stream has moved past its
-    deadline (``finalized`` in the written status).
+    deadline, and is then recorded once under ``root/final_months``.
     """
     spark = deliveries.sparkSession
     updates_path = f"{root}/updates"
+    final_path = f"{root}/final_months"
     ensure_table(spark, updates_path, MONTHLY_SCHEMA)
+    ensure_table(spark, final_path, FINAL_SCHEMA)
     allowance = F.lit(allowance_days * 86_400_000_000)
     month = month_start("screened_at")
     deadline_us = utc_midnight_micros(F.add_months(month, 1)) + allowance
@@ -208,6 +213,11 @@ def monthly_error_rates(deliveries: DataFrame, root: str, spec: AuditSpec = COMP
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*MONTHLY_SCHEMA.names), updates_path, batch_id)
+        upto = read_batches(spark, updates_path, MONTHLY_SCHEMA).where(F.col(BATCH).between(0, batch_id))
+        now = upto.select(F.unix_micros(F.max("seen_until"))).scalar()
+        earlier = read_batches(spark, final_path, FINAL_SCHEMA).where(F.col(BATCH).between(0, batch_id - 1))
+        final = upto.where(now > utc_midnight_micros(F.add_months(F.col("month"), 1)) + allowance).select("month").distinct()
+        write_batch(final.join(earlier.select("month"), "month", "left_anti"), final_path, batch_id)
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
     current = latest_by_key(read_batches(spark, updates_path, MONTHLY_SCHEMA).where(F.col(BATCH) >= 0),
