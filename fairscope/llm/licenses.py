@@ -52,25 +52,31 @@ SPELLINGS = [
 ]
 
 
-def canonical(text: Column) -> Column:
-    """Lower case; no copyright lines; punctuation and white space as single spaces; one spelling."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©)(?=\W*(\(c\)|©|\d{4})).*$", " ")
-    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-    for spelling, same in SPELLINGS:
-        text = F.replace(text, F.lit(spelling), F.lit(same))
-    return text
+def plain_lines(text: Column) -> Column:
+    """The lines in lower case, letters and digits between single spaces; a copyright line is empty."""
+    def plain(line: Column) -> Column:
+        notice = (line.contains("copyright") | line.contains("(c)") | line.contains("©")) & line.rlike(r"^\W*(copyright|\(c\)|©)\W*(\(c\)|©|\d{4})")
+        return F.when(notice, "").otherwise(F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
+
+    return F.transform(F.split(F.lower(text), "\n"), plain)
+
 
+def whole(lines: Column) -> Column:
+    """The plain lines of a text as one."""
+    return F.array_join(F.filter(lines, lambda x: x != ""), " ")
 
-def license_digest(text: Column) -> Column:
-    """Digest of the canonical form; null for a null text or one without letters and digits."""
-    form = canonical(text)
+
+def license_digest(form: Column) -> Column:
+    """Digest of a plain text in one spelling; null for one without letters and digits."""
+    for spelling, same in SPELLINGS:
+        form = F.replace(form, F.lit(spelling), F.lit(same))
     return F.when(form != "", F.sha2(form, 256))
 
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] = LICENSES) -> DataFrame:
     """One row per distinct digest: ``digest``, ``license`` (the first name, if several share a form)."""
     table = spark.createDataFrame(texts, "license string, body string")
-    return table.groupBy(license_digest(F.col("body")).alias("digest")).agg(F.min("license").alias("license")).where("digest is not null")
+    return table.groupBy(license_digest(whole(plain_lines(F.col("body")))).alias("digest")).agg(F.min("license").alias("license")).where("digest is not null")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -80,9 +86,9 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     Only ``doc_id`` and ``text`` of ``docs`` are read.  Null and empty texts match nothing; repeated rows
     give repeated results; a null ``doc_id`` stays null.
     """
-    lines = F.split("text", "\n")
-    texts = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.array("text"))
-    units = docs.select("doc_id", F.posexplode(texts).alias("line", "unit"))
+    lines = F.col("lines")
+    texts = F.when(F.size(lines) > 1, F.concat(F.array(whole(lines)), lines)).otherwise(lines)
+    units = docs.select("doc_id", plain_lines(F.col("text")).alias("lines")).select("doc_id", F.posexplode(texts).alias("line", "unit"))
     return (units.select("doc_id", "line", license_digest(F.col("unit")).alias("digest"))
             .join(known, "digest").select("doc_id", "line", "license", "digest"))
 
