@@ -166,8 +166,9 @@ FROM f"""
 
 
 def column_type_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Name, position and type of each column of the numeric audit view."""
-    return co.column_types(co.numeric_view(co.prepare_cohort(read_assessments(spark, base_dir), SPEC)))
+    """Name, position and type, as stored in the files, of each column of the numeric audit view."""
+    stored = spark.read.parquet(f"{base_dir}/assessments.parquet")
+    return co.column_types(co.numeric_view(co.prepare_cohort(stored, SPEC)))
 
 
 def dataset_shape(spark: SparkSession, base_dir: str) -> DataFrame:

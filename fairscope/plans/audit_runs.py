@@ -53,6 +53,9 @@ def audit_tables(summary: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> dict[str,
         "confusion_matrix_pct": cf.confusion_matrix_pct(counts, spec.group),
         "score_quartiles": ds.quartiles(hist, cell),
         "score_density": ds.kde(hist, cell, gridsize=100, cut=2.0),
+        "group_report": cf.group_report(view, spec.group),
+        "fpr_gap": mt.fairness_metrics(summary, spec, ["fpr_u_pct", "fpr_p_pct", "fpr_gap_pp"]),
+        "fnr_gap": mt.fairness_metrics(summary, spec, ["fnr_u_pct", "fnr_p_pct", "fnr_gap_pp"]),
         "error_rate_report": cf.error_rate_report(view, spec.group, spec.unprivileged, spec.privileged),
         "fairness_report": mt.as_report(mt.fairness_metrics(summary, spec, mt.REPORT_METRICS)),
     }

@@ -91,3 +91,19 @@ def test_extract_parsing_stays_in_the_jvm(spark, sf001):
     text = plan_text(ex.quarantine_report(ex.classify_lines(read_table(spark, sf001, "score_extracts"))))
     assert "Python" not in text
     assert "regexp_extract_all" in text
+
+
+def test_column_types_come_from_the_files(spark, tmp_path, sf001):
+    from pyspark.sql import functions as F
+
+    from fairscope.plans import audit_jobs
+    table = spark.read.parquet(f"{sf001}/assessments.parquet").limit(50).withColumn("age", F.col("age").cast("string"))
+    table.write.parquet(f"{tmp_path}/assessments.parquet")
+    numeric = {r.column_name: r.is_numeric for r in audit_jobs.column_type_check(spark, str(tmp_path)).collect()}
+    assert numeric.pop("age") is False and all(numeric.values())
+
+
+def test_model_without_rows(spark, sf001):
+    from fairscope.operators import model
+    from fairscope.sources.tables import read_assessments
+    assert model.coefficient_table(read_assessments(spark, sf001).limit(0)).count() == 0
