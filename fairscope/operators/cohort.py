@@ -79,9 +79,8 @@ def audit_view(df: DataFrame, spec: AuditSpec = COMPAS_SPEC, keep=(), require_ou
     )
 
 
-def slice_group(df: DataFrame, selector) -> DataFrame:
-    """Rows matching a group selector: a dict ``{column: value}`` (all must hold) or a
-    list of such dicts (any may hold)."""
+def selects(selector):
+    """Condition of a group selector: a dict ``{column: value}`` (all must hold) or a list of such dicts (any may hold)."""
     selectors = [selector] if isinstance(selector, dict) else list(selector)
     cond = F.lit(False)
     for one in selectors:
@@ -89,7 +88,12 @@ def slice_group(df: DataFrame, selector) -> DataFrame:
         for column, value in one.items():
             part = part & (F.col(column) == value)
         cond = cond | part
-    return df.where(cond)
+    return cond
+
+
+def slice_group(df: DataFrame, selector) -> DataFrame:
+    """Rows matching a group selector."""
+    return df.where(selects(selector))
 
 
 def encode_binary(col, one, zero):

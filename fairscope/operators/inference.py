@@ -8,7 +8,7 @@ table size:
 * resampling rows with replacement within a group is a multinomial draw of
   the group's size over its four confusion cells;
 * permuting group labels among negative rows makes the unprivileged group's
-  false positives a hypergeometric draw.
+  false positives hypergeometric, whose tail is summed exactly.
 
 Replicates are generated by Spark (``range`` split into partitions) and
 drawn with NumPy inside ``mapInPandas``, a few replicates per Arrow batch.
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fairscope.functions import pct
+from fairscope.functions import pct, ratio
 
 # Helpers below run in Python workers; pickle this module by value so
 # executors do not need the package installed.
@@ -34,6 +34,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Two-sided 95% normal quantile.
 Z_95 = 1.959964
+# exp() of less is 0 in double precision; terms of a distribution held at a time.
+SMALLEST_LOG = -745.0
+TERMS_AT_ONCE = 1 << 20
 
 # Rates of the audit as (name, successes k, trials m) over confusion counts.
 RATE_DEFINITIONS = {
@@ -75,13 +78,16 @@ def two_sided_normal_p(z: pd.Series) -> pd.Series:
 
 
 def two_proportion_tests(rates: DataFrame, group: str, unprivileged: str, privileged: str) -> DataFrame:
-    """Per rate: gap U - P in points, pooled two-proportion z and its two-sided p-value."""
-    g = F.col(group)
-    pairs = rates.groupBy("rate").agg(
-        F.sum(F.when(g == unprivileged, F.col("k"))).alias("k_u"),
-        F.sum(F.when(g == unprivileged, F.col("m"))).alias("m_u"),
-        F.sum(F.when(g == privileged, F.col("k"))).alias("k_p"),
-        F.sum(F.when(g == privileged, F.col("m"))).alias("m_p"))
+    """Per rate: gap U - P in points, pooled two-proportion z and its two-sided p-value.
+
+    Every rate has a row, with NULLs where a group is absent.
+    """
+    sides = {"u": F.col(group) == unprivileged, "p": F.col(group) == privileged}
+    total = rates.agg(*[F.sum(F.when(side & (F.col("rate") == rate), F.col(c))).alias(f"{c}_{s}_{rate}")
+                        for rate in RATE_DEFINITIONS for s, side in sides.items() for c in "km"])
+    pairs = total.select(F.inline(F.array(*[
+        F.struct(F.lit(rate).alias("rate"), *[F.col(f"{c}_{s}_{rate}").alias(f"{c}_{s}") for s in sides for c in "km"])
+        for rate in RATE_DEFINITIONS])))
     ku, mu = F.col("k_u").cast("double"), F.col("m_u").cast("double")
     kp, mp = F.col("k_p").cast("double"), F.col("m_p").cast("double")
     both = (F.col("m_u") > 0) & (F.col("m_p") > 0)
@@ -199,46 +205,46 @@ def _observed(cells: DataFrame) -> DataFrame:
         F.struct(F.lit(m).alias("metric"), values[m].alias("estimate")) for m in RESAMPLED_METRICS])))
 
 
-def _permutation_batches(seed: int):
-    def draw(batches):
-        for pdf in batches:
-            extreme = []
-            for rep, neg_u, neg_p, fp_total, observed in zip(
-                    pdf["replicate"], pdf["neg_u"], pdf["neg_p"], pdf["fp_total"], pdf["observed_gap"]):
-                rng = np.random.default_rng([seed, int(rep)])
-                fp_u = rng.hypergeometric(int(fp_total), int(neg_u + neg_p - fp_total), int(neg_u))
-                gap = fp_u / neg_u - (fp_total - fp_u) / neg_p
-                extreme.append(abs(gap) >= abs(observed) - 1e-12)
-            yield pd.DataFrame({"replicate": pdf["replicate"], "extreme": extreme})
-    return draw
+def shuffled_gap_p_value(fp_u: int, fp_p: int, neg_u: int, neg_p: int) -> float:
+    """Probability that shuffled group labels give an FPR gap at least as large as the observed one.
 
+    The unprivileged group's false positives then follow a hypergeometric
+    law.  Its terms are summed from the likeliest one outwards, each from its
+    neighbour, until they vanish beside it; that takes some 80 standard
+    deviations, so counts of any size work.  NaN when a group has no negatives.
+    """
+    if not neg_u or not neg_p:
+        return math.nan
+    n, fp = neg_u + neg_p, fp_u + fp_p
+    least, most = max(0, fp - neg_p), min(fp, neg_u)
+    mode = min(max((fp + 1) * (neg_u + 1) // (n + 2), least), most)
+    distance = abs(fp_u * n - fp * neg_u)  # of the observed gap from none, in whole numbers
+    below, above = (fp * neg_u - distance) // n, -(-(fp * neg_u + distance) // n)
+    total, extreme = 1.0, float(mode <= below or mode >= above)
+    for step, end in ((1, most), (-1, least)):
+        at, log = mode, 0.0
+        while at != end and log > SMALLEST_LOG:
+            k = at + step * np.arange(1, min(abs(end - at), TERMS_AT_ONCE) + 1)
+            low = np.minimum(k, k - step).astype(float)  # the smaller of a term and its neighbour
+            up = (fp - low) / (low + 1) * ((neg_u - low) / (neg_p - fp + low + 1))
+            logs = log + step * np.cumsum(np.log(up))
+            terms = np.exp(logs)
+            total += terms.sum()
+            extreme += terms[(k <= below) | (k >= above)].sum()
+            at, log = int(k[-1]), float(logs[-1])
+    return min(1.0, extreme / total)
 
-def permutation_test_fpr_gap(side_counts: DataFrame, permutations: int = 10000, seed: int = 20160523,
-                             partitions: int = 8) -> DataFrame:
-    """Monte Carlo permutation p-value of the FPR gap, shuffling group labels among negative rows.
 
-    Under the shuffle the unprivileged group's false positives follow a
-    hypergeometric law (negatives of both groups, positives predicted among
-    them, unprivileged negatives drawn), so each permutation is one draw.
-    p = (1 + permutations at least as extreme) / (1 + permutations).
-    """
-    spark = side_counts.sparkSession
-    fpr_u = F.try_divide(F.col("fp_u").cast("double"), F.col("tn_u") + F.col("fp_u"))
-    fpr_p = F.try_divide(F.col("fp_p").cast("double"), F.col("tn_p") + F.col("fp_p"))
-    base = side_counts.select(
-        (F.col("tn_u") + F.col("fp_u")).alias("neg_u"), (F.col("tn_p") + F.col("fp_p")).alias("neg_p"),
-        (F.col("fp_u") + F.col("fp_p")).alias("fp_total"),
-        (fpr_u * 100.0).alias("fpr_u_pct"), (fpr_p * 100.0).alias("fpr_p_pct"),
-        (fpr_u - fpr_p).alias("observed_gap"))
-    reps = spark.range(0, permutations, 1, partitions).withColumnRenamed("id", "replicate")
-    # Each permutation carries the four counts it needs (scalar subqueries of one row).
-    work = reps.select("replicate", *[base.select(c).scalar().alias(c)
-                                      for c in ["neg_u", "neg_p", "fp_total", "observed_gap"]])
-    draws = work.where(F.col("observed_gap").isNotNull()).mapInPandas(
-        _permutation_batches(seed), "replicate long, extreme boolean")
-    tally = draws.agg(F.count(F.lit(1)).alias("permutations"), F.count_if("extreme").alias("extreme_count"))
-    done = tally.select("permutations").scalar()
-    extreme = tally.select("extreme_count").scalar()
-    return base.select("fpr_u_pct", "fpr_p_pct", (F.col("observed_gap") * 100.0).alias("fpr_gap_pp"),
-                       "neg_u", "neg_p", "fp_total", done.alias("permutations"), extreme.alias("extreme_count"),
-                       F.when(F.col("observed_gap").isNotNull(), (extreme + 1) / (done + 1.0)).alias("p_value"))
+@F.pandas_udf(T.DoubleType())
+def shuffled_gap_p(fp_u: pd.Series, fp_p: pd.Series, neg_u: pd.Series, neg_p: pd.Series) -> pd.Series:
+    return pd.Series([shuffled_gap_p_value(*map(int, x)) for x in zip(fp_u, fp_p, neg_u, neg_p)], dtype=float)
+
+
+def permutation_test_fpr_gap(side_counts: DataFrame) -> DataFrame:
+    """Exact permutation p-value of the FPR gap, shuffling group labels among negative rows."""
+    fpr_u, fpr_p = ratio("fp_u", "neg_u"), ratio("fp_p", "neg_p")
+    base = side_counts.select("fp_u", "fp_p", (F.col("tn_u") + F.col("fp_u")).alias("neg_u"),
+                              (F.col("tn_p") + F.col("fp_p")).alias("neg_p"))
+    return (base.withColumn("p", shuffled_gap_p("fp_u", "fp_p", "neg_u", "neg_p"))
+            .select((fpr_u * 100.0).alias("fpr_u_pct"), (fpr_p * 100.0).alias("fpr_p_pct"), ((fpr_u - fpr_p) * 100.0).alias("fpr_gap_pp"),
+                    "neg_u", "neg_p", (F.col("fp_u") + F.col("fp_p")).alias("fp_total"), F.nanvl("p", F.lit(None).cast("double")).alias("p_value")))

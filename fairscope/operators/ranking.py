@@ -77,15 +77,13 @@ def equal_fpr_threshold(view: DataFrame, group: str, unprivileged: str, privileg
     grid = with_threshold_rates(threshold_grid(view, group, sorted(set(candidates) | {audit_threshold})))
     g = F.col(group)
     fpr = ratio("fp", F.col("fp") + F.col("tn"))
-    priv = grid.where((g == privileged) & (F.col("threshold") == audit_threshold) & fpr.isNotNull())
-    target = priv.select(F.max(fpr)).scalar()
-    cand = (grid.where((g == unprivileged) & F.col("threshold").isin(*list(candidates)) & fpr.isNotNull()
-                       & target.isNotNull())
-            .withColumn("dist", F.abs(fpr - target)))
-    # At most eleven candidate rows, so one ordered window is cheap.
-    best = Window.orderBy(F.col("dist").asc(), F.col("threshold").desc())
-    chosen = cand.withColumn("rk", F.row_number().over(best)).where(F.col("rk") == 1)
-    out = chosen.select(group, "threshold", "fpr_pct", "fnr_pct", "selection_pct")
-    # The privileged row is kept only when an unprivileged threshold was chosen.
-    priv_row = priv.where(chosen.exists()).select(group, "threshold", "fpr_pct", "fnr_pct", "selection_pct")
-    return out.unionByName(priv_row)
+    audited = (g == privileged) & (F.col("threshold") == audit_threshold)
+    candidate = (g == unprivileged) & F.col("threshold").isin(*list(candidates))
+    # A row per group and threshold: windows over all of them are small, and the table is read once.
+    everything = Window.partitionBy()
+    rows = (grid.where(fpr.isNotNull() & (audited | candidate))
+            .withColumn("target", F.max(F.when(audited, fpr)).over(everything))
+            .withColumn("both", F.col("target").isNotNull() & F.max(candidate).over(everything)).where("both"))
+    best = Window.partitionBy(group).orderBy(F.abs(fpr - F.col("target")), F.col("threshold").desc())
+    return (rows.withColumn("rk", F.row_number().over(best)).where("rk = 1")
+            .select(group, "threshold", "fpr_pct", "fnr_pct", "selection_pct"))

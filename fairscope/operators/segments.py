@@ -49,9 +49,13 @@ def rolling_metrics(monthly_counts: DataFrame, months: int = 12) -> DataFrame:
     gets a row.  The window runs over one row per calendar month, whose number
     is bounded by the time span, not by the data volume.
     """
-    bounds = monthly_counts.agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    calendar = bounds.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    filled = calendar.join(monthly_counts, "month", "left").fillna(0, subset=SIDE_COUNT_COLUMNS)
+    # Each month brings the months without rows up to the next one along, with zero counts.
+    following = F.add_months(F.lead("month").over(Window.orderBy("month")), -1)
+    spans = monthly_counts.withColumn("until", F.coalesce(following, "month"))
+    months_of = F.posexplode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("nth", "each_month")
+    filled = spans.select(*SIDE_COUNT_COLUMNS, months_of).select(
+        F.col("each_month").alias("month"),
+        *[F.when(F.col("nth") == 0, F.col(c)).otherwise(0).alias(c) for c in SIDE_COUNT_COLUMNS])
     index = F.year("month") * 12 + F.month("month")
     trailing = Window.orderBy("month_index").rangeBetween(-(months - 1), 0)
     summed = filled.withColumn("month_index", index).select(
@@ -79,7 +83,15 @@ def rollup_counts(view: DataFrame, levels: dict[str, list[str]], columns: list[s
         gid = sum(1 << (width - 1 - i) for i, c in enumerate(columns) if c not in cols)
         level = (F.when(F.col("gid") == gid, F.lit(name)) if level is None
                  else level.when(F.col("gid") == gid, F.lit(name)))
-    return agg.select(level.alias("level"), *columns, *CELLS.keys(), "n")
+    out = agg.select(level.alias("level"), *columns, *CELLS.keys(), "n")
+    overall = [name for name, cols in levels.items() if not cols]
+    if not overall:
+        return out
+    # An empty table has an overall row too: all zeros, added to the one there is.
+    zero = view.sparkSession.range(1).select(
+        F.lit(overall[0]).alias("level"), *[F.lit(None).cast(view.schema[c].dataType).alias(c) for c in columns],
+        *[F.lit(0).cast("long").alias(c) for c in [*CELLS, "n"]])
+    return out.unionByName(zero).groupBy("level", *columns).agg(*[F.sum(c).alias(c) for c in [*CELLS, "n"]])
 
 
 def group_rates(view: DataFrame, group: str) -> DataFrame:
@@ -112,7 +124,8 @@ def all_pairs(rates: DataFrame, group: str) -> DataFrame:
 def multi_group_report(view: DataFrame, group: str, reference: str) -> DataFrame:
     """Group report for every group value with each group's selection ratio to ``reference``."""
     rates = group_rates(view, group)
-    ref_sel = rates.select(F.max(F.when(F.col(group) == reference, F.col("sel")))).scalar()
+    # One row per group, so a window over all of them is small.
+    ref_sel = F.max(F.when(F.col(group) == reference, F.col("sel"))).over(Window.partitionBy())
     return rates.select(group, "fpr_pct", "fnr_pct", "ppr_pct", "mean_score", "n",
                         F.try_divide(F.col("sel"), ref_sel).alias("di_vs_caucasian"))
 

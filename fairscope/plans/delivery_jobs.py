@@ -98,11 +98,11 @@ def upsert_outcome_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     assessments = read_assessments(spark, base_dir)
     updates = read_table(spark, base_dir, "outcome_updates")
-    current = dv.dedupe_deliveries(assessments)
-    write_table(dv.orphan_updates(current, updates),
+    merged = write_and_reload(dv.merge_outcomes(dv.dedupe_deliveries(assessments), updates),
+                              job_path(spark, "outcomes", base_dir, "current_screenings"), replace=True)
+    write_table(dv.orphan_updates(merged, updates),
                 job_path(spark, "outcomes", base_dir, "unknown_screening_updates"), replace=True)
-    return write_and_reload(dv.merge_outcomes(current, updates),
-                            job_path(spark, "outcomes", base_dir, "current_screenings"), replace=True)
+    return merged
 
 
 UPSERT_OUTCOME_UPDATES_SQL = """
@@ -132,13 +132,17 @@ def report_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def round_trip(report: DataFrame, root: str, replace: bool = False) -> DataFrame:
-    """Persist ``report`` once per format under ``root`` and union what is read back."""
+    """Persist ``report`` once per format under ``root`` and union what is read back.
+
+    The report is computed for the first format only; the others copy what was written.
+    """
     spark = report.sparkSession
     parts = []
     for fmt in FORMATS:
         path = f"{root}/{fmt}"
         write_table(report.coalesce(1), path, fmt, replace)
         back = read_written(spark, path, report.schema, fmt)
+        report = back if fmt == FORMATS[0] else report
         parts.append(back.select(F.lit(fmt).alias("format"), *report.columns))
     out = parts[0]
     for part in parts[1:]:

@@ -69,11 +69,38 @@ def test_permutation_null_and_strong_effect(spark):
     same = spark.createDataFrame([(50, 50, 40, 60, 200, 50, 50, 40, 60, 200)],
                                  "tn_u long, fp_u long, fn_u long, tp_u long, n_u long, "
                                  "tn_p long, fp_p long, fn_p long, tp_p long, n_p long")
-    r = inf.permutation_test_fpr_gap(same, permutations=2000).first()
-    assert r.fpr_gap_pp == pytest.approx(0) and r.p_value > 0.5
+    r = inf.permutation_test_fpr_gap(same).first()
+    assert r.fpr_gap_pp == pytest.approx(0) and r.p_value == pytest.approx(1)
     strong = spark.createDataFrame([(20, 80, 40, 60, 200, 80, 20, 40, 60, 200)], same.schema)
-    r = inf.permutation_test_fpr_gap(strong, permutations=2000).first()
+    r = inf.permutation_test_fpr_gap(strong).first()
     assert r.fpr_gap_pp == pytest.approx(60) and r.p_value < 0.01
+    none = spark.createDataFrame([(0, 0, 4, 6, 10, 80, 20, 40, 60, 200)], same.schema)
+    r = inf.permutation_test_fpr_gap(none).first()
+    assert r.fpr_gap_pp is None and r.p_value is None
+
+
+@pytest.mark.parametrize("fp_u,fp_p,neg_u,neg_p", [(3, 1, 4, 5), (0, 2, 3, 7), (5, 5, 5, 5), (0, 0, 2, 3), (2, 9, 9, 12)])
+def test_shuffled_gap_p_value_matches_enumeration(fp_u, fp_p, neg_u, neg_p):
+    n, fp = neg_u + neg_p, fp_u + fp_p
+    gap = abs(fp_u * neg_p - fp_p * neg_u)
+    ways = sum(math.comb(fp, k) * math.comb(n - fp, neg_u - k) for k in range(max(0, fp - neg_p), min(fp, neg_u) + 1)
+               if abs(k * neg_p - (fp - k) * neg_u) >= gap)
+    assert inf.shuffled_gap_p_value(fp_u, fp_p, neg_u, neg_p) == pytest.approx(ways / math.comb(n, neg_u))
+
+
+def test_shuffled_gap_p_value_of_billions_follows_the_normal_law():
+    neg = 3_000_000_000
+    fp_u, fp_p = 900_060_000, 900_000_000
+    share = (fp_u + fp_p) / (2 * neg)
+    z = (fp_u - fp_p) / neg / math.sqrt(share * (1 - share) * 2 / neg)
+    assert inf.shuffled_gap_p_value(fp_u, fp_p, neg, neg) == pytest.approx(math.erfc(z / math.sqrt(2)), rel=1e-3)
+
+
+def test_z_tests_of_an_empty_table(spark, sf001):
+    counts = cf.confusion_counts(co.audit_view(read_assessments(spark, sf001).limit(0)), ["race"])
+    out = inf.two_proportion_tests(inf.rate_counts(counts, "race"), "race", "African-American", "Caucasian").collect()
+    assert {r.rate for r in out} == set(inf.RATE_DEFINITIONS)
+    assert all(r.gap_pp is None and r.z is None and r.p_value is None for r in out)
 
 
 def test_logistic_coefficients_match_newton(spark, sf001):
