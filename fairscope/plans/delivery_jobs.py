@@ -10,7 +10,7 @@ from fairscope.operators import deliveries as dv
 from fairscope.operators.metrics import fairness_report
 from fairscope.plans import audit_jobs
 from fairscope.session import job_path
-from fairscope.sources.reports import FORMATS, read_written, write_and_reload, write_table
+from fairscope.sources.reports import FORMATS, publish_version, read_written, write_and_reload, write_table
 from fairscope.sources.tables import ASSESSMENTS_SCHEMA, read_assessments, read_table
 from fairscope.spec import COMPAS_SPEC
 
@@ -93,13 +93,13 @@ def upsert_outcome_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge late outcome observations into the screening table and write the new version.
 
     Observations naming an unknown screening are set aside in their own
-    folder.  The merged table replaces the previous version at the same path,
-    so a rerun on the same inputs yields the same table.
+    folder.  The merged table becomes the current version once it is complete
+    (``reports.read_current``); a rerun on the same inputs yields the same table.
     """
     assessments = read_assessments(spark, base_dir)
     updates = read_table(spark, base_dir, "outcome_updates")
-    merged = write_and_reload(dv.merge_outcomes(dv.dedupe_deliveries(assessments), updates),
-                              job_path(spark, "outcomes", base_dir, "current_screenings"), replace=True)
+    merged = publish_version(dv.merge_outcomes(dv.dedupe_deliveries(assessments), updates),
+                             job_path(spark, "outcomes", base_dir, "screenings"))
     write_table(dv.orphan_updates(merged, updates),
                 job_path(spark, "outcomes", base_dir, "unknown_screening_updates"), replace=True)
     return merged
