@@ -8,6 +8,8 @@ that can still reach the k best lower bounds; their scores are then resolved.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +22,8 @@ TOP = 10
 #: Vectors and queries in a block; every query block meets every vector block.
 BLOCK = 8192
 QUERY_BLOCK = 2048
+#: Queries whose bounds are computed at once.
+CHUNK = 128
 #: Depths, as shares of the lists, at which bounds are checked.
 DEPTHS = (0.5, 0.75, 0.875, 0.95)
 
@@ -34,25 +38,52 @@ class SortedLists:
         self.place = np.empty(vectors.shape, np.int32)  # where each vector stands in each list
         np.put_along_axis(self.place, order, np.arange(len(ids), dtype=np.int32)[:, None], 0)
 
-    def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best vectors but ``own``, ties to the smaller id."""
-        left = np.flatnonzero(self.ids != own)
-        n, up = len(self.ids), query >= 0
-        worst = query * np.where(up, self.values[0], self.values[-1])
-        for share in DEPTHS:
-            if len(left) <= 4 * k:
-                break
-            depth = int(n * share)
-            # Lists are read from the end that suits the sign of the query's component.
-            frontier = query * np.where(up, self.values[n - depth], self.values[depth - 1])
-            seen = np.where(up, self.place[left] >= n - depth, self.place[left] < depth)
-            read = np.where(seen, self.vectors[left] * query, 0).sum(1)
-            low = read + np.where(seen, 0, worst).sum(1)
-            high = read + np.where(seen, 0, frontier).sum(1)
-            left = left[high >= np.partition(low, len(left) - k)[len(left) - k]]
-        score = self.vectors[left] @ query
-        order = np.lexsort((self.ids[left], -score))[:k]
-        return self.ids[left][order], score[order]
+    def read(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """What is known of each vector when all lists are read to ``depth``: least and greatest components.
+
+        The left half of the columns holds lists read from their upper end, for positive components of a
+        query, the right half lists read from their lower end, for negative ones.  An entry not yet read
+        lies between the list's far end and the last entry read.
+        """
+        n, v = len(self.ids), self.vectors
+        upper, lower = self.place >= n - depth, self.place < depth
+        far = np.hstack([np.where(upper, v, self.values[0]), np.where(lower, v, self.values[-1])])
+        near = np.hstack([np.where(upper, v, self.values[n - depth]), np.where(lower, v, self.values[depth - 1])])
+        return far.astype(float), near.astype(float)
+
+    def candidates(self, queries: np.ndarray, owns: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Per query, its number and the places of all vectors that can be among its k best, its own left out."""
+        n, wanted = len(self.ids), k + 1  # one more, as a query's own vector may be among the best
+        signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(float)
+        # Sums are exact up to 2**53; beyond that, bounds give way by more than their rounding.
+        size = float(np.abs(self.vectors).max(initial=0)) * np.abs(signed).sum(1)
+        slack = np.where(size < 2.0**53, 0, size * signed.shape[1] * 2.0**-50)
+        depths = [d for share in DEPTHS if (d := int(n * share))] if n > 4 * wanted else []
+        open_ = np.arange(len(queries))
+        for depth in depths:
+            far, near = self.read(depth)
+            still = []
+            for start in range(0, len(open_), CHUNK):
+                part = open_[start:start + CHUNK]
+                low, high = signed[part] @ far.T, signed[part] @ near.T
+                reach = high >= (np.partition(low, n - wanted, 1)[:, n - wanted] - slack[part])[:, None]
+                for query, row in zip(part.tolist(), reach, strict=True):
+                    left = np.flatnonzero(row)
+                    if len(left) <= 4 * wanted or depth == depths[-1]:
+                        yield query, left[self.ids[left] != owns[query]]
+                    else:
+                        still.append(query)
+            open_ = np.array(still, int)
+        if not depths:
+            for query in open_.tolist():
+                yield query, np.flatnonzero(self.ids != owns[query])
+
+    def top(self, queries: np.ndarray, owns: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per query, its id and the ids and scores of the k best vectors but its own, ties to the smaller id."""
+        for query, left in self.candidates(queries, owns, k):
+            score = self.vectors[left] @ queries[query]
+            order = np.lexsort((self.ids[left], -score))[:k]
+            yield owns[query], self.ids[left][order], score[order]
 
 
 def usable(vector: str | Column) -> Column:
@@ -88,8 +119,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = TOP, block: int = BL
         if vectors.num_rows and queries.num_rows:
             width = max(int(pc.max(pc.list_value_length(t.column("vector"))).as_py()) for t in (vectors, queries))
             lists = SortedLists(vectors.column("vec_id").to_numpy(), matrix(vectors, width))
-            for own, query in zip(queries.column("vec_id").to_numpy(), matrix(queries, width), strict=True):
-                ids, scores = lists.top(query, own, k)
+            for own, ids, scores in lists.top(matrix(queries, width), queries.column("vec_id").to_numpy(), k):
                 found.append((np.full(len(ids), own), ids, scores))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, columns), strict=True)))
