@@ -105,7 +105,10 @@ FROM m"""
 
 
 def incremental_extract_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed rows of extract files ingested as they arrive, each file once."""
+    """Typed rows of extract files ingested as they arrive, each file once.
+
+    The lines of an extract may be spread over part files, so all that are there are taken in one batch.
+    """
     root = stream_root(spark, "extract_ingest", base_dir, "score_extracts")
-    typed, _ = sx.incremental_ingest(table_stream(spark, base_dir, "score_extracts"), root)
+    typed, _ = sx.incremental_ingest(table_stream(spark, base_dir, "score_extracts", one_batch=True), root)
     return typed

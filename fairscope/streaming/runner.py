@@ -34,14 +34,17 @@ def file_stream(spark: SparkSession, folder: str, name_glob: str, schema: T.Stru
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, name: str, one_batch: bool = False) -> DataFrame:
     """The table ``<base_dir>/<name>.parquet``, one file or a folder of part files, read as a stream.
 
-    A backlog is taken in batches of at most ``MAX_FILES`` files.  The path is a pattern that only the table
-    matches: Spark takes a plain path as the folder of its files, which a single file isn't.
+    A backlog is taken in batches of at most ``MAX_FILES`` files, or in ``one_batch`` for jobs that need rows
+    of several files together.  The path is a pattern that only the table matches: Spark takes a plain path
+    as the folder of its files, which a single file isn't.
     """
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", MAX_FILES)
-            .parquet(f"{base_dir}/{name}.parque[t]"))
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if not one_batch:
+        reader = reader.option("maxFilesPerTrigger", MAX_FILES)
+    return reader.parquet(f"{base_dir}/{name}.parque[t]")
 
 
 def stream_root(spark: SparkSession, job: str, base_dir: str, table: str) -> str:

@@ -6,7 +6,7 @@ import pytest
 
 from fairscope.plans import stream_jobs
 from fairscope.sources.tables import SCHEMAS
-from fairscope.streaming import screenings
+from fairscope.streaming import runner, screenings
 
 
 def screening(i, race="Caucasian", delivered=1, outcome=1, score=9):
@@ -59,3 +59,13 @@ def test_month_is_recorded_once_final(spark, tmp_path):
     write(spark, [screening(3, delivered=300)], path, mode="append")
     run()
     assert final() == [dt.date(2014, 1, 1)]
+
+
+def test_extract_over_more_part_files_than_a_batch_takes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FILES", 2)
+    day = dt.datetime(2014, 1, 5)
+    for no, line in enumerate(["id,race,decile_score", "1,Other,3", "2,Other,4", "3,Other,5", "4,Other,6"], 1):
+        row = (5, "a.csv", 1, no, line, day)
+        spark.createDataFrame([row], SCHEMAS["score_extracts"]).write.mode("append").parquet(f"{tmp_path}/score_extracts.parquet")
+    rows = stream_jobs.incremental_extract_ingest(spark, str(tmp_path)).collect()
+    assert sorted(r.id for r in rows) == [1, 2, 3, 4]
