@@ -1,8 +1,8 @@
 """Find benchmark passages in training documents, also where some words were replaced.
 
 Spaced seeds: a fixed mask over consecutive words says which of them are hashed; the others may differ.
-Equal hashes of a document and a benchmark item are joined, and each hit is kept if the words around it
-agree well enough.  Everything runs in SQL functions.
+Equal hashes of a document and a benchmark item are joined, and each hit is kept if its own words all agree
+(a short quote) or the words around it agree well enough.  Everything runs in SQL functions.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Positions hashed (1) and ignored (0).
-MASKS = ("110110011011", "101101110101")
+#: Positions hashed (1) and ignored (0).  The last four ignore every fifth word, whichever is the first.
+MASKS = ("110110011011", "101101110101", "110011100111", "111101111011", "011110111101", "101111011110")
 SPAN = 12
 #: Words compared on either side of a hit, and the share of compared words that must agree.
 MARGIN = 6
@@ -60,10 +60,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         tests.join(F.broadcast(distinct.where(F.pmod("seed", F.lit(passes)) == k)), "seed").select("seed", "doc_id", around("pos").alias("found"))
         for k in range(passes)])
     pairs = F.zip_with("found", "expected", lambda a, b: F.when(a.isNotNull() & b.isNotNull(), (a == b).cast("int")))
-    checked = (hits.join(known, "seed").select("doc_id", "item_id", F.filter(pairs, lambda x: x.isNotNull()).alias("same"))
-               .select("doc_id", "item_id", F.size("same").alias("compared"), F.size(F.filter("same", lambda x: x == 1)).alias("words_matched"))
-               .select("doc_id", "item_id", "words_matched", (F.col("words_matched") / F.col("compared")).alias("share")))
-    return (checked.where(F.col("share") >= MIN_SHARE).groupBy("doc_id", "item_id")
+    checked = (hits.join(known, "seed").select("doc_id", "item_id", pairs.alias("same"))
+               .select("doc_id", "item_id", F.forall(F.slice("same", MARGIN + 1, SPAN), lambda x: x == 1).alias("quoted"),
+                       F.size(F.filter("same", lambda x: x.isNotNull())).alias("compared"), F.size(F.filter("same", lambda x: x == 1)).alias("words_matched"))
+               .select("doc_id", "item_id", "quoted", "words_matched", (F.col("words_matched") / F.col("compared")).alias("share")))
+    return (checked.where(F.col("quoted") | (F.col("share") >= MIN_SHARE)).groupBy("doc_id", "item_id")
             .agg(F.max("words_matched").alias("words_matched"), F.max("share").alias("share")))
 
 
