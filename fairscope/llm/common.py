@@ -21,9 +21,13 @@ POSITION = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_slices(batches, column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that a slice holds about ``max_bytes`` of text (or one longer text)."""
+    """Cut Arrow batches so that a slice holds about ``max_bytes`` of text (or one longer text).
+
+    Of a column of lists, ``max_bytes`` counts their items.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        length = pc.list_value_length if pa.types.is_list(batch.schema.field(column).type) else pc.binary_length
+        sizes = pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         block = np.cumsum(sizes, dtype=np.int64) // max_bytes
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:], strict=False):
