@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from fairscope.plans import (
-    audit_jobs, audit_runs, comparison_jobs, delivery_jobs, extract_jobs, history_jobs, inference_jobs, score_jobs, segment_jobs,
-    stream_jobs,
+    audit_jobs, audit_runs, comparison_jobs, continuous_jobs, delivery_jobs, extract_jobs, history_jobs, inference_jobs, score_jobs,
+    segment_jobs, stream_jobs,
 )
 
 _MODULES = [audit_jobs, score_jobs, segment_jobs, delivery_jobs, extract_jobs, audit_runs, stream_jobs,
-            inference_jobs, comparison_jobs, history_jobs]
+            inference_jobs, comparison_jobs, history_jobs, continuous_jobs]
 
 
 def jobs() -> dict:

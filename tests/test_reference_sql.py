@@ -3,13 +3,14 @@
 import pytest
 
 from fairscope.plans import (
-    audit_jobs, audit_runs, comparison_jobs, delivery_jobs, history_jobs, inference_jobs, score_jobs, segment_jobs, stream_jobs,
+    audit_jobs, audit_runs, comparison_jobs, continuous_jobs, delivery_jobs, history_jobs, inference_jobs, score_jobs, segment_jobs,
+    stream_jobs,
 )
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
 MODULES = [audit_jobs, score_jobs, segment_jobs, delivery_jobs, audit_runs, stream_jobs, inference_jobs,
-           comparison_jobs, history_jobs]
+           comparison_jobs, history_jobs, continuous_jobs]
 
 # Jobs whose SQL states a different job's result (the run returns that table).
 SQL_FOR = {
