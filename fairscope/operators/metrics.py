@@ -47,7 +47,7 @@ def _c(name: str, side: str) -> Column:
 
 
 def side_rates(side: str) -> dict[str, Column]:
-    """base, sel, tpr, fpr, fnr of one side as fractions (NULL on a zero denominator)."""
+    """Rates of one side as fractions (NULL on a zero denominator), such as base, sel, tpr, fpr and fnr."""
     positives = _c("tp", side) + _c("fn", side)
     negatives = _c("fp", side) + _c("tn", side)
     return {
@@ -58,6 +58,9 @@ def side_rates(side: str) -> dict[str, Column]:
         "fnr": ratio(_c("fn", side), positives),
         "ppv": ratio(_c("tp", side), _c("tp", side) + _c("fp", side)),
         "npv": ratio(_c("tn", side), _c("tn", side) + _c("fn", side)),
+        "err": ratio(_c("fp", side) + _c("fn", side), _c("n", side)),
+        "fdr": ratio(_c("fp", side), _c("tp", side) + _c("fp", side)),
+        "for": ratio(_c("fn", side), _c("tn", side) + _c("fn", side)),
     }
 
 
@@ -72,6 +75,10 @@ def metric_columns() -> dict[str, Column]:
         "equal_opportunity_difference": u["tpr"] - p["tpr"],
         "average_odds_difference": ((u["fpr"] - p["fpr"]) + (u["tpr"] - p["tpr"])) / F.lit(2.0),
         "disparate_impact_predictions": F.try_divide(u["sel"], p["sel"]),
+        "statistical_parity_difference_predictions": u["sel"] - p["sel"],
+        "error_rate_difference": u["err"] - p["err"],
+        "false_discovery_rate_difference": u["fdr"] - p["fdr"],
+        "false_omission_rate_difference": u["for"] - p["for"],
         "fpr_gap_pp": (u["fpr"] - p["fpr"]) * F.lit(100.0),
         "fnr_gap_pp": (u["fnr"] - p["fnr"]) * F.lit(100.0),
         "fpr_u_pct": u["fpr"] * F.lit(100.0),
@@ -134,3 +141,38 @@ def predictive_parity(df: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> DataFrame
     return (both.select(gap.alias("ppv_gap_pp"), F.inline(rows))
             .where(F.col("n") > 0)
             .select(spec.group, "ppv_pct", "npv_pct", "ppv_gap_pp"))
+
+
+PREDICTION_PARITY_METRICS = ["statistical_parity_difference_predictions", "error_rate_difference",
+                             "false_discovery_rate_difference", "false_omission_rate_difference"]
+
+
+def theil_index(sizes_and_benefits: list[tuple[Column, Column]]) -> Column:
+    """Inequality of benefits over people: mean of ``(b / m) ln(b / m)`` with ``m`` the mean benefit.
+
+    Each pair gives a number of people and the benefit of each.  Zero when all are equal, NULL without benefits.
+    """
+    people, benefits = F.lit(0.0), F.lit(0.0)
+    for n, b in sizes_and_benefits:
+        people, benefits = people + n, benefits + n * F.coalesce(b, F.lit(0.0))
+    mean, total = F.try_divide(benefits, people), F.lit(0.0)
+    for n, b in sizes_and_benefits:
+        share = F.try_divide(b, mean)
+        total = total + F.when((n == 0) | (b == 0), 0.0).otherwise(n * share * F.log(share))
+    return F.when(mean > 0, total / people)
+
+
+def prediction_parity(df: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
+    """How predictions treat the groups, as metric-value rows, with the inequality of benefits between people.
+
+    A person's benefit is 1 when the prediction is right, 2 when it wrongly says positive and 0 when it wrongly
+    says negative.  The second index counts only what differs between the groups' means.
+    """
+    counts = side_counts(audit_view(df, spec), spec)
+    both = lambda name: (_c(name, "u") + _c(name, "p")).cast("double")
+    persons = [(both("tn") + both("tp"), F.lit(1.0)), (both("fp"), F.lit(2.0)), (both("fn"), F.lit(0.0))]
+    groups = [(_c("n", s).cast("double"), ratio(_c("n", s) + _c("fp", s) - _c("fn", s), _c("n", s))) for s in SIDES]
+    cols = metric_columns()
+    indices = {"theil_index": theil_index(persons), "between_group_theil_index": theil_index(groups)}
+    row = counts.select(*[cols[n].alias(n) for n in PREDICTION_PARITY_METRICS], *[c.alias(n) for n, c in indices.items()])
+    return as_report(row, [*PREDICTION_PARITY_METRICS, *indices])

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fairscope.functions import high_risk
 from fairscope.operators import comparisons as cp
-from fairscope.operators.cohort import audit_view
+from fairscope.operators import metrics as mt
+from fairscope.operators.cohort import audit_view, filter_cohort
+from fairscope.operators.subgroups import worst_subgroups
 from fairscope.plans.sql_cohort import COHORT_CTE, with_ctes
 from fairscope.sources.tables import read_assessments, read_table
 from fairscope.spec import COMPAS_SPEC
@@ -19,6 +23,7 @@ COMPARISONS = {
     "race_among_men": ({"race": "African-American", "sex": "Male"}, {"race": "Caucasian", "sex": "Male"}),
     "race_among_women": ({"race": "African-American", "sex": "Female"}, {"race": "Caucasian", "sex": "Female"}),
 }
+SUBGROUP_ATTRIBUTES = ["race", "sex", "age", "juv_fel_count", "juv_misd_count", "juv_other_count", "priors_count", "c_charge_degree"]
 ALIKE = ["sex", "age", "priors_count", "c_charge_degree"]
 
 
@@ -53,6 +58,35 @@ GROUP_SELECTOR_AUDIT_SQL = with_ctes(COHORT_CTE) + ", counts AS (" + " UNION ALL
 ) + ")," + _report_sql("counts") + "\nSELECT key AS comparison, metric, n_u, n_p, value FROM report"
 
 
+def prediction_parity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How predictions treat the groups: parity, gaps in wrong predictions and inequality between people."""
+    return mt.prediction_parity(read_assessments(spark, base_dir), SPEC)
+
+
+PREDICTION_PARITY_REPORT_SQL = with_ctes(COHORT_CTE) + """,
+k AS (SELECT race, count(*) AS n, avg(p) AS sel, avg((p <> y)::INT) AS err, avg(p - y + 1) AS benefit,
+             avg(1 - y) FILTER (WHERE p = 1) AS fdr, avg(y) FILTER (WHERE p = 0) AS fom FROM cohort GROUP BY race),
+m AS (SELECT avg(p - y + 1) AS mean FROM cohort),
+d AS (SELECT max(CASE race WHEN 'African-American' THEN sel END) - max(CASE race WHEN 'Caucasian' THEN sel END) AS a,
+             max(CASE race WHEN 'African-American' THEN err END) - max(CASE race WHEN 'Caucasian' THEN err END) AS b,
+             max(CASE race WHEN 'African-American' THEN fdr END) - max(CASE race WHEN 'Caucasian' THEN fdr END) AS c,
+             max(CASE race WHEN 'African-American' THEN fom END) - max(CASE race WHEN 'Caucasian' THEN fom END) AS d FROM k),
+t AS (SELECT avg(CASE WHEN p - y + 1 = 0 THEN 0 ELSE (p - y + 1) / mean * ln((p - y + 1) / mean) END) AS e FROM cohort, m),
+g AS (SELECT sum(n * CASE WHEN benefit = 0 THEN 0 ELSE benefit / mean * ln(benefit / mean) END) / sum(n) AS f FROM k, m)
+SELECT unnest(['statistical_parity_difference_predictions', 'error_rate_difference', 'false_discovery_rate_difference',
+               'false_omission_rate_difference', 'theil_index', 'between_group_theil_index']) AS metric,
+       unnest([a, b, c, d.d, e, f]) AS value
+FROM d, t, g"""
+
+
+def worst_off_subgroups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten subgroups, by any combination of attributes, that are wrongly flagged high risk most often."""
+    negatives = filter_cohort(read_assessments(spark, base_dir), SPEC).where(F.col(SPEC.label) == 0)
+    attributes = {name: F.col(name) for name in SUBGROUP_ATTRIBUTES}
+    attributes["age"] = F.floor(F.col("age") / 10).cast("int") * 10
+    return worst_subgroups(negatives, attributes, high_risk(SPEC.score, SPEC.threshold) == 1)
+
+
 def like_for_like_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much more often one race is flagged, overall and among people alike in sex, age, record and charge."""
     return cp.like_for_like_gap(audit_view(read_assessments(spark, base_dir), SPEC, keep=ALIKE), ALIKE, SPEC)
