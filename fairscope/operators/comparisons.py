@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from fairscope.functions import CELLS, pct, ratio, weighted_count
-from fairscope.operators.cohort import known_outcome, outcome_expr, prediction_expr, recode, selects
+from fairscope.functions import CELLS, pct, ratio, utc_date, weighted_count
+from fairscope.operators.cohort import in_groups, known_outcome, outcome_expr, prediction_expr, recode, selects
 from fairscope.operators.confusion import confusion_counts
 from fairscope.operators.metrics import REPORT_METRICS, SIDES, between_group_metrics
 from fairscope.spec import AuditSpec, COMPAS_SPEC
@@ -137,3 +138,27 @@ def source_agreement(assessments: DataFrame, updates: DataFrame, spec: AuditSpec
                  F.count_if(F.col("b.y") == 1).alias("b_yes"), F.count_if(F.col("a.y") == F.col("b.y")).alias("agree"))
             .select(spec.group, "source_a", "source_b", "screenings", pct(a, n).alias("a_recid_pct"), pct(b, n).alias("b_recid_pct"),
                     pct("agree", n).alias("agree_pct"), F.when(~constant, (observed - expected) / (1 - expected)).alias("kappa")))
+
+
+def unknown_outcome_report(current: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
+    """``metric``, ``known_value``, ``all_value``: the audit of rows with a known outcome, and one that speaks for all rows.
+
+    In the second a known row stands for all rows of its kind: the same group, prediction and UTC year of screening.
+    """
+    p, known = prediction_expr(spec), known_outcome(spec)
+    kinds = current.where(in_groups(spec)).groupBy(spec.group, p.alias("p"), F.year(utc_date("screened_at")).alias("year"),
+                                                   F.when(known, outcome_expr(spec)).alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    # Windows over a few rows per kind.
+    kind = Window.partitionBy(spec.group, "p", "year")
+    weight = F.sum("n").over(kind) / F.sum(F.when(F.col("y").isNotNull(), F.col("n"))).over(kind)
+    weighed = kinds.withColumn("all", F.col("n") * weight).withColumn("known", F.col("n").cast("double")).where("y is not null")
+    sides = {"u": F.col(spec.group) == spec.unprivileged, "p": F.col(spec.group) == spec.privileged}
+    cells = {f"{name}_{side}": cond & (F.col("y") == a) & (F.col("p") == b) for side, cond in sides.items() for name, (a, b) in CELLS.items()}
+    cells |= {f"n_{side}": cond for side, cond in sides.items()}
+    total = lambda w, cond: F.coalesce(F.sum(F.when(cond, F.col(w))), F.lit(0.0))
+    counts = weighed.agg(*[F.struct(F.lit(w).alias("counted"), *[total(w, cond).alias(name) for name, cond in cells.items()]).alias(w) for w in ("known", "all")])
+    metrics = between_group_metrics(counts.select(F.inline(F.array("known", "all"))), REPORT_METRICS, ["counted", "n_u", "n_p"])
+    names = {"n_u": "rows_u", "n_p": "rows_p"} | {n: n for n in REPORT_METRICS}
+    pairs = F.array(*[F.struct(F.lit(name).alias("metric"), F.col(c).alias("value")) for c, name in names.items()])
+    value = lambda which: F.max(F.when(F.col("counted") == which, F.col("value"))).alias(f"{which}_value")
+    return metrics.select("counted", F.inline(pairs)).groupBy("metric").agg(value("known"), value("all"))

@@ -34,14 +34,16 @@ def in_parts(df: DataFrame, value: str, splits: list[float]) -> DataFrame:
     return Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol=value, outputCol=PART).transform(df)
 
 
-def running_totals(df: DataFrame, keys: list[str], value: str, columns: list[str], descending: bool = False) -> DataFrame:
-    """``df`` (from ``in_parts``) with ``running_<column>``: the sum up to each row's value among rows of the same keys.
+def running_totals(df: DataFrame, keys: list[str], order: str | list[str], columns: list[str], descending: bool = False) -> DataFrame:
+    """``df`` (from ``in_parts``) with ``running_<column>``: the sum over rows of the same keys up to this one.
 
-    Rows of equal value count together.  Null keys form a group of their own.
+    ``order`` names the value that the parts were cut by and, in a list, columns that order its equal values.  Rows
+    equal in all of them count together.  Null keys form a group of their own.
     """
-    order = lambda c: F.desc(c) if descending else F.asc(c)
-    inside = Window.partitionBy(*keys, PART).orderBy(order(value)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy(*keys).orderBy(order(PART)).rowsBetween(Window.unboundedPreceding, -1)
+    direct = lambda c: F.desc(c) if descending else F.asc(c)
+    order = [order] if isinstance(order, str) else order
+    inside = Window.partitionBy(*keys, PART).orderBy(*map(direct, order)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy(direct(PART)).rowsBetween(Window.unboundedPreceding, -1)
     names = [*keys, PART]
     carried = (df.groupBy(*names).agg(*[F.sum(c).alias(c) for c in columns])
                .select(*[F.col(k).alias(f"carried_{k}") for k in names],

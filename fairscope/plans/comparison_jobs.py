@@ -10,6 +10,7 @@ from fairscope.operators import comparisons as cp
 from fairscope.operators import metrics as mt
 from fairscope.operators.cohort import audit_view, filter_cohort
 from fairscope.operators.subgroups import worst_subgroups
+from fairscope.plans.delivery_jobs import UPSERT_OUTCOME_UPDATES_SQL, current_screenings
 from fairscope.plans.sql_cohort import COHORT_CTE, with_ctes
 from fairscope.sources.tables import read_assessments, read_table
 from fairscope.spec import COMPAS_SPEC
@@ -141,3 +142,25 @@ pairs AS (SELECT race, a.source AS source_a, b.source AS source_b, count(*) AS n
 SELECT race, source_a, source_b, n AS screenings, pa * 100 AS a_recid_pct, pb * 100 AS b_recid_pct, o * 100 AS agree_pct,
        (o - (pa * pb + (1 - pa) * (1 - pb))) / NULLIF(1 - (pa * pb + (1 - pa) * (1 - pb)), 0) AS kappa
 FROM pairs"""
+
+
+def unknown_outcome_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audit of screenings with a known outcome beside one in which these stand for all of their kind."""
+    return cp.unknown_outcome_report(current_screenings(spark, base_dir), SPEC)
+
+
+UNKNOWN_OUTCOME_AUDIT_SQL = "WITH merged AS (" + UPSERT_OUTCOME_UPDATES_SQL + """),
+r AS (SELECT race, two_year_recid IN (0, 1) AS known, two_year_recid AS y, CASE WHEN decile_score >= 5 THEN 1 ELSE 0 END AS p,
+             year(screened_at AT TIME ZONE 'UTC') AS year FROM merged WHERE race IN ('African-American', 'Caucasian')),
+w AS (SELECT race, y, p, known, count(*) OVER k / nullif(count(*) FILTER (WHERE known) OVER k, 0) AS w
+      FROM r WINDOW k AS (PARTITION BY race, p, year)),
+counts AS (""" + " UNION ALL ".join(
+    f"SELECT '{key}' AS key, '{side}' AS side, " + ", ".join(
+        f"coalesce(sum({weight}) FILTER (WHERE race = '{race}' AND {cell}), 0) AS {name}"
+        for name, cell in {"tn": "y = 0 AND p = 0", "fp": "y = 0 AND p = 1", "fn": "y = 1 AND p = 0", "tp": "y = 1 AND p = 1", "n": "true"}.items())
+    + " FROM w WHERE known"
+    for key, weight in (("known", "1"), ("all", "w")) for side, race in (("u", "African-American"), ("p", "Caucasian"))
+) + ")," + _report_sql("counts") + """,
+long_ AS (SELECT key, metric, value FROM report UNION ALL SELECT key, 'rows_' || side, n::DOUBLE FROM counts)
+SELECT metric, max(value) FILTER (WHERE key = 'known') AS known_value, max(value) FILTER (WHERE key = 'all') AS all_value
+FROM long_ GROUP BY metric"""

@@ -1,4 +1,4 @@
-"""Jobs on the continuous raw score: violins, ROC curves and thresholds with equal error rates."""
+"""Jobs on the continuous raw score: violins, ROC curves, equal error rates, repaired scores and monthly summaries."""
 
 from __future__ import annotations
 
@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from fairscope.operators import continuous as ct
 from fairscope.operators import equal_errors as ee
-from fairscope.operators.cohort import filter_cohort, outcome_expr
+from fairscope.operators import score_summaries as sm
+from fairscope.operators.cohort import filter_cohort, in_groups, outcome_expr
+from fairscope.operators.deliveries import dedupe_deliveries
+from fairscope.operators.repair import repair_scores
 from fairscope.plans.sql_cohort import COHORT_CTE, with_ctes
+from fairscope.session import job_path
+from fairscope.sources.reports import write_and_reload
 from fairscope.sources.tables import read_assessments
 from fairscope.spec import COMPAS_SPEC
 
@@ -59,3 +64,28 @@ FROM r"""
 def equal_error_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw-score thresholds per race group that give both groups the same error rates with the fewest errors."""
     return ee.equal_error_policies(_view(spark, base_dir), SPEC, SCORE)
+
+
+def repaired_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw scores repaired to one distribution for both race groups, written as a table, with everyone's rank kept."""
+    current = dedupe_deliveries(read_assessments(spark, base_dir).select("assessment_id", "extracted_at", SPEC.group, SCORE))
+    rows = current.where(in_groups(SPEC) & ~F.isnan(SCORE) & (F.abs(SCORE) < float("inf"))).select("assessment_id", SPEC.group, SCORE)
+    return write_and_reload(repair_scores(rows, SCORE, SPEC), job_path(spark, "repaired_scores", base_dir), replace=True)
+
+
+REPAIRED_SCORES_SQL = """
+WITH cur AS (SELECT * FROM assessments QUALIFY row_number() OVER (PARTITION BY assessment_id ORDER BY extracted_at DESC) = 1),
+s AS (SELECT assessment_id, race, raw_score FROM cur WHERE race IN ('African-American', 'Caucasian') AND isfinite(raw_score)),
+r AS (SELECT *, rank() OVER w - 1 AS less, count(*) OVER (PARTITION BY race, raw_score) AS own,
+             count(*) OVER (PARTITION BY race) AS size, row_number() OVER w - 1 AS place FROM s WINDOW w AS (PARTITION BY race ORDER BY raw_score)),
+u AS (SELECT DISTINCT race, raw_score, CASE WHEN size = 1 THEN 0.5 ELSE (less + (own - 1) / 2) / (size - 1) END AS u FROM r),
+q AS (SELECT u.race, u.raw_score, (o.size - 1) * u AS spot FROM u JOIN (SELECT DISTINCT race, size FROM r) o ON o.race <> u.race),
+v AS (SELECT q.race, q.raw_score, a.raw_score + (b.raw_score - a.raw_score) * (spot - floor(spot)) AS other
+      FROM q JOIN r a ON a.race <> q.race AND a.place = floor(spot)::BIGINT JOIN r b ON b.race <> q.race AND b.place = ceil(spot)::BIGINT)
+SELECT assessment_id, race, raw_score, (raw_score + other) / 2 AS repaired_score FROM s JOIN v USING (race, raw_score)"""
+
+
+def score_history_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantiles of the raw score per race group over each month, year and all time up to it, from monthly summaries."""
+    summaries = sm.monthly_summaries(read_assessments(spark, base_dir), SCORE, SPEC)
+    return sm.span_quantiles(write_and_reload(summaries, job_path(spark, "score_history", base_dir), replace=True), SPEC)

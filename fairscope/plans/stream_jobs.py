@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fairscope.plans.sql_cohort import COHORT_CTE, with_ctes
+from fairscope.streaming import alarms as sa
 from fairscope.streaming import extracts as sx
 from fairscope.streaming import outcomes as so
 from fairscope.streaming import screenings as ss
+from fairscope.streaming import uploads as su
 from fairscope.streaming.runner import stream_root, table_stream
 
 
@@ -112,3 +114,15 @@ def incremental_extract_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     root = stream_root(spark, "extract_ingest", base_dir, "score_extracts")
     typed, _ = sx.incremental_ingest(table_stream(spark, base_dir, "score_extracts", one_batch=True), root)
     return typed
+
+
+def stream_gap_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms for agencies whose false positive gap stays beyond a tenth, over streamed deliveries."""
+    root = stream_root(spark, "gap_alarms", base_dir, "assessments")
+    return sa.gap_alarms(table_stream(spark, base_dir, "assessments"), root)
+
+
+def audit_after_each_upload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audit after each uploaded score file, which replaces its agency's earlier one; every file is read once."""
+    root = stream_root(spark, "uploads", base_dir, "score_extracts")
+    return su.audit_uploads(table_stream(spark, base_dir, "score_extracts", one_batch=True), root)
