@@ -128,6 +128,5 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` (all, if it has fewer), chosen by a hash of ``key``."""
-    total = df.count()
-    share = min(1.0, rows / max(total, 1))
-    return df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 53)) < int(share * (1 << 53)))

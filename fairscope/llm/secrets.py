@@ -38,7 +38,9 @@ SHAPES = [
 ]
 STATES = 3  # outside, begin, inside
 SIDE = 4  # words on either side of a training window's centre
-SAMPLE_DOCUMENTS = 3000
+#: Texts that the field learns from: such as the patterns may match, and others; and training spans of one text.
+SAMPLE_MATCHING, SAMPLE_OTHERS = 500, 3000
+SPANS_OF_TEXT = 10
 SLICE_BYTES = 4 << 20
 
 
@@ -116,12 +118,16 @@ def windowed(shape: np.ndarray, feature: float, centre: int) -> np.ndarray:
     return np.hstack([pick(at), pick(at - 1), pick(at + 1), inside * feature, np.ones_like(at)[:, None]]).astype(np.float32)
 
 
-def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> ChainModel | None:
-    """Fit on windows around pattern spans, and as many others, of about ``documents`` sampled texts.
+def train(docs: DataFrame, matching: int = SAMPLE_MATCHING, others: int = SAMPLE_OTHERS) -> ChainModel | None:
+    """Fit on windows around pattern spans, and in the middle, of sampled texts.
 
-    None if the sample holds no pattern span.  Rows without ``doc_id`` or text aren't sampled.
+    Texts that may hold a pattern span are sampled apart from the rest, so that secrets are learned from however
+    rare they are.  Of a text with many spans ``SPANS_OF_TEXT``, evenly spread, are taken.  None if no text has a
+    pattern span.  Rows without ``doc_id`` or text aren't sampled.
     """
-    sample = hash_sample(docs.select("doc_id", "text").where("doc_id is not null and text is not null"), "doc_id", documents)
+    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    may = F.col("text").rlike(MAY_MATCH)
+    sample = hash_sample(texts.where(may), "doc_id", matching).unionByName(hash_sample(texts, "doc_id", others).where(~may))
 
     def cut(batches):
         for part in text_slices(batches, "text", SLICE_BYTES):
@@ -133,10 +139,12 @@ def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> ChainModel | No
                 shape = shapes(pa.array([text[a:b] for a, b in places]))
                 tag = np.zeros(len(places) + 2 * SIDE, int)
                 centres = [len(places) // 2]
-                for start, end, _ in reversed(pattern_spans(text)):
+                spans = pattern_spans(text)
+                for i, (start, end, _) in reversed(list(enumerate(spans))):
                     first, last = np.searchsorted(places[:, 1], start, "right"), np.searchsorted(places[:, 0], end) - 1
                     tag[first + SIDE], tag[first + SIDE + 1:last + SIDE + 1] = 1, 2
-                    centres += [first, last]
+                    if i % -(-len(spans) // SPANS_OF_TEXT) == 0:
+                        centres += [first, last]
                 for c in centres:
                     rows.append(windowed(shape, code_share(shape), c).tobytes())
                     tags.append(tag[c:c + 2 * SIDE + 1].astype(np.int8).tobytes())
