@@ -11,6 +11,8 @@ import base64
 import gzip
 import hashlib
 import uuid
+from datetime import datetime, timezone
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +25,8 @@ from fairscope.session import output_path
 
 CHUNK_BYTES = 1 << 20
 ROW_BYTES = 8 << 20
+#: Signs that stand for themselves in a URL, beside letters and digits.
+URL_SIGNS = "%/:?#[]@!$&'()*+,;=~-._"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 CHUNKS = ("archive string, record_id bigint, record_type string, refers_to bigint, chunk int, data binary, "
           "bytes_so_far bigint, sha1_so_far binary, is_last boolean, declared_bytes bigint, declared_digest string")
@@ -35,37 +39,44 @@ def opened(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def record_head(record_id: int | None, kind: str, refers_to: int | None, digest: str, payload: int, block: int) -> bytes:
-    """WARC header lines; ids are URNs of the page ids."""
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{'' if record_id is None else record_id}>",
-             f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {payload}", "Content-Type: application/http; msgtype=response",
-             f"Content-Length: {block}"]
+def record_head(page: int | None, url: str | None, date: str, kind: str, refers_to: int | None, digest: str, payload: int, block: int) -> bytes:
+    """WARC header lines; ids are URNs of the page ids, or random ones for pages without id.
+
+    A page without URL has its record's URN as target.  White space and control characters of a URL are escaped.
+    """
+    urn = f"urn:uuid:{uuid.uuid4()}" if page is None else f"urn:page:{page}"
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{urn}>", f"WARC-Date: {date}",
+             f"WARC-Target-URI: {quote(url, safe=URL_SIGNS) if url else urn}"]
     if kind == "revisit":
-        lines[3:3] = [f"WARC-Refers-To: <urn:page:{refers_to}>",
-                      "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>",
+                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+    lines += [f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {payload}", "Content-Type: application/http; msgtype=response",
+              f"Content-Length: {block}"]
     return "\r\n".join([*lines, "", ""]).encode()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write one compressed archive per task into ``folder``; returns their paths and record counts.
 
-    ``pages`` has ``page_id``, ``html`` and ``refers_to`` (null: store the payload).  A task that runs again
+    ``pages`` has ``page_id``, ``url``, ``html`` and ``refers_to`` (null: store the payload).  A task that runs again
     writes a new file; only the files listed in the result count.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def run(batches):
         store, root = opened(folder)
         store.create_dir(root, recursive=True)
         name, records = f"{root}/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz", 0
         with store.open_output_stream(name, compression=None) as out:
             for part in text_slices(batches, "html", ROW_BYTES):
-                for i, (page, refers) in enumerate(zip(part.column("page_id").to_pylist(), part.column("refers_to").to_pylist(), strict=True)):
+                for i, (page, url, refers) in enumerate(zip(*(part.column(c).to_pylist() for c in ("page_id", "url", "refers_to")), strict=True)):
                     value = part.column("html")[i].as_buffer()
                     payload = memoryview(value) if value is not None else memoryview(b"")
                     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                     http = HTTP_HEAD % len(payload)
                     stored = refers is None
                     with gzip.GzipFile(fileobj=out, mode="wb", compresslevel=4, mtime=0) as member:
-                        member.write(record_head(page, "response" if stored else "revisit", refers, digest, len(payload), len(http) + len(payload) * stored))
+                        member.write(record_head(page, url, date, "response" if stored else "revisit", refers, digest, len(payload), len(http) + len(payload) * stored))
                         member.write(http)
                         for at in range(0, len(payload) * stored, CHUNK_BYTES):
                             member.write(payload[at:at + CHUNK_BYTES])
@@ -73,7 +84,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     records += 1
         yield pa.RecordBatch.from_pydict({"archive": [name], "records": [records]})
 
-    return written(pages.select("page_id", "html", "refers_to").mapInArrow(run, "archive string, records bigint"), "archives")
+    return written(pages.select("page_id", "url", "html", "refers_to").mapInArrow(run, "archive string, records bigint"), "archives")
 
 
 def record_chunks(stream, archive: str, chunk_bytes: int, with_data: bool):
@@ -85,7 +96,7 @@ def record_chunks(stream, archive: str, chunk_bytes: int, with_data: bool):
         while (line := stream.readline().strip()):
             key, _, value = line.decode().partition(": ")
             head[key] = value
-        number = lambda key: int(x) if (x := head.get(key, "").removeprefix("<urn:page:").removesuffix(">")) else None
+        number = lambda key: None if (x := head.get(key, "<urn:uuid:")).startswith("<urn:uuid:") else int(x.removeprefix("<urn:page:").removesuffix(">"))
         left = number("Content-Length")
         while left and (line := stream.readline()):
             left -= len(line)
@@ -136,17 +147,17 @@ def read_archives(archives: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYT
 
 
 def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """``page_id``, ``html``, ``refers_to``: the smallest page id with an equal payload, null for that page itself.
+    """``page_id``, ``url``, ``html``, ``refers_to``: the smallest page id with an equal payload, null for that page itself.
 
     Payloads under ``min_bytes`` are always stored.  A page without id is never referred to; rows that
     repeat the first page's id are stored as it is.
     """
-    pages = pages.select("page_id", F.coalesce("html", F.lit("")).alias("html"))
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     digest = F.when(F.octet_length("html") >= min_bytes, F.sha2("html", 256)).alias("digest")
     repeated = (pages.select("page_id", digest).where("digest is not null").groupBy("digest")
                 .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    return (pages.select("page_id", "html", digest).join(repeated, "digest", "left")
-            .select("page_id", "html", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")))
+    return (pages.select("page_id", "url", "html", digest).join(repeated, "digest", "left")
+            .select("page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")))
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Archives, chats and vectors on small made-up rows."""
 
 import base64
+import gzip
 import hashlib
 import json
+import re
 
 import numpy as np
 
@@ -11,7 +13,7 @@ from fairscope.llm import chat, components, search, warc
 
 def test_archive_round_trip(spark, tmp_path):
     pages = [(1, "<p>é</p>"), (2, None), (3, ""), (5, "<p>é</p>"), (4, "long " * 5000), (9, "WARC/1.1\r\n\r\nno record\r\n\r\n"), (7, "\r\n\r\n")]
-    table = spark.createDataFrame(pages, "page_id long, html string").repartition(2)
+    table = spark.createDataFrame([(p, f"https://x.org/{p}", h) for p, h in pages], "page_id long, url string, html string").repartition(2)
     archives = warc.write_archives(warc.with_revisits(table), str(tmp_path))
     rows = warc.read_archives(archives, str(tmp_path), chunk_bytes=1000).collect()
     stored = {}
@@ -28,8 +30,21 @@ def test_archive_round_trip(spark, tmp_path):
     assert max(r.chunk for r in rows) == 24
 
 
+def test_records_have_every_mandatory_header(spark, tmp_path):
+    rows = [(1, "https://x.org/a b\r\nX: é?q=1#%20", "same"), (2, None, "same"), (None, "http://y", "z")]
+    archives = warc.write_archives(warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string")), str(tmp_path))
+    text = b"".join(gzip.open(r.archive).read() for r in archives.collect()).decode()
+    heads = [dict(line.split(": ", 1) for line in head.split("\r\n")[1:]) for head in re.findall(r"WARC/1\.1\r\n.*?(?=\r\n\r\n)", text, re.S)]
+    assert len(heads) == 3
+    for head in heads:
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Target-URI", "Content-Length"} <= set(head)
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", head["WARC-Date"]) and re.fullmatch(r"<urn:(page:\d|uuid:[0-9a-f-]{36})>", head["WARC-Record-ID"])
+    assert sorted(h["WARC-Target-URI"] for h in heads) == ["http://y", "https://x.org/a%20b%0D%0AX:%20%C3%A9?q=1#%20", "urn:page:2"]
+    assert {(r.record_id, r.refers_to) for r in warc.read_archives(archives, str(tmp_path)).collect()} == {(1, None), (2, 1), (None, None)}
+
+
 def test_small_payloads_are_always_stored(spark):
-    table = spark.createDataFrame([(1, "ab"), (2, "ab"), (3, "abc"), (4, "abc")], "page_id long, html string")
+    table = spark.createDataFrame([(1, "", "ab"), (2, "", "ab"), (3, "", "abc"), (4, "", "abc")], "page_id long, url string, html string")
     assert {r.page_id: r.refers_to for r in warc.with_revisits(table, min_bytes=3).collect()} == {1: None, 2: None, 3: None, 4: 3}
 
 
