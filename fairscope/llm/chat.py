@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,8 +39,8 @@ ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assi
 TURN = "### {}: {} </turn>\n"
 CONTROL = re.compile(r"\\|###|</turn>|: ")
 ESCAPED = re.compile(r"\\(.)", re.S)
-#: A turn: everything up to an unescaped control string.
-PARSED = re.compile(r"### ((?:[^\\:]|\\.|:(?! ))*): ((?:[^\\<]|\\.|<(?!/turn>))*) </turn>\n", re.S)
+#: What ends a role or text, or, being escaped, doesn't.
+MARK = re.compile(r"\\.|: | </turn>\n", re.S)
 PART_CHARS = 1 << 20
 
 
@@ -100,6 +101,17 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1", text)
 
 
+def parse_turns(formatted: str) -> Iterator[tuple[str, str]]:
+    """Role and text of each turn of a formatted text."""
+    start, role = 4, None
+    for mark in MARK.finditer(formatted):
+        if role is None and mark[0] == ": ":
+            role, start = unescape(formatted[start:mark.start()]), mark.end()
+        elif role is not None and mark[0] == " </turn>\n":
+            yield role, unescape(formatted[start:mark.start()])
+            start, role = mark.end() + 4, None  # the next turn begins with "### "
+
+
 def format_turns(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """Formatted conversations: ``conv_id``, ``part``, ``formatted``, ``loss`` (start, end of trained text).
 
@@ -170,11 +182,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
                         rows.append((conv, count, turns.hexdigest(), chars, trained.hexdigest(), length))
                     conv, started, count, chars, length = key, True, 0, 0, 0
                     turns, trained = hashlib.sha256(), hashlib.sha256()
-                at = 0
-                while at < len(text):
-                    found = PARSED.match(text, at)
-                    turns.update(f"{unescape(found[1])}\n{unescape(found[2])}\n".encode())
-                    at = found.end()
+                for role, said in parse_turns(text):
+                    turns.update(f"{role}\n{said}\n".encode())
                     count += 1
                 for span in loss:
                     plain = unescape(text[span["start"]:span["end"]])

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import json
 import re
+import tracemalloc
 
 import numpy as np
 
@@ -73,6 +74,16 @@ def test_chat_layouts_and_round_trip(spark):
         assert got == {k: (len(v), digest("".join(f"{r}\n{t}\n" for r, t in v)), len(trained[k]), digest(trained[k])) for k, v in want.items()}
 
 
+def test_long_turns_are_parsed_in_little_memory():
+    text = "word: <b> \\ ### </turn> " * 200_000
+    formatted = chat.TURN.format("a\\: b".replace("\\", "\\\\").replace(": ", "\\: "), chat.escape(text)) + chat.TURN.format("", "")
+    tracemalloc.start()
+    turns = list(chat.parse_turns(formatted))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert turns == [("a\\: b", text), ("", "")] and peak < 20 * len(formatted)
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(7)
     vectors = rng.integers(-1000, 1000, (600, 12))
