@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from fairscope.functions import high_risk
 from fairscope.operators import comparisons as cp
 from fairscope.operators import metrics as mt
-from fairscope.operators.cohort import audit_view, filter_cohort
+from fairscope.operators import neighbours as nb
+from fairscope.operators.cohort import FEATURE_COLUMNS, audit_view, encode_binary, filter_cohort, in_groups
+from fairscope.operators.deliveries import dedupe_deliveries
 from fairscope.operators.subgroups import worst_subgroups
 from fairscope.plans.delivery_jobs import UPSERT_OUTCOME_UPDATES_SQL, current_screenings
 from fairscope.plans.sql_cohort import COHORT_CTE, with_ctes
+from fairscope.session import job_path
 from fairscope.sources.tables import read_assessments, read_table
 from fairscope.spec import COMPAS_SPEC
 
@@ -164,3 +167,12 @@ counts AS (""" + " UNION ALL ".join(
 long_ AS (SELECT key, metric, value FROM report UNION ALL SELECT key, 'rows_' || side, n::DOUBLE FROM counts)
 SELECT metric, max(value) FILTER (WHERE key = 'known') AS known_value, max(value) FILTER (WHERE key = 'all') AS all_value
 FROM long_ GROUP BY metric"""
+
+
+def neighbour_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each race group's high-risk flags beside those of the most similar people, whatever their race."""
+    table = read_assessments(spark, base_dir).select("assessment_id", "extracted_at", SPEC.group, "sex", SPEC.score, *FEATURE_COLUMNS)
+    rows = (dedupe_deliveries(table).where(in_groups(SPEC)).withColumn("male", encode_binary(F.col("sex"), "Male", "Female"))
+            .withColumn("p", high_risk(SPEC.score, SPEC.threshold)).dropna(subset=["male", *FEATURE_COLUMNS]))
+    return nb.neighbour_consistency(rows, SPEC.group, [*FEATURE_COLUMNS, "male"], ("age", "priors_count"),
+                                    job_path(spark, "neighbours", base_dir), replace=True)
