@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from fairscope.functions import CELLS
-from fairscope.operators.cohort import audit_view
+from fairscope.operators.cohort import in_groups, known_outcome, outcome_expr, prediction_expr
 from fairscope.operators.metrics import SIDES, between_group_metrics, side_counts
 from fairscope.operators.running import PART_ROWS, in_parts, running_totals, split_points
 from fairscope.sources import extracts as ex
@@ -27,8 +27,12 @@ UPLOADS_SCHEMA = T.StructType([
 
 def upload_counts(lines: DataFrame, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
     """One row per uploaded file with its cohort's confusion counts; zeros for a file without usable lines."""
-    parsed = ex.classify_lines(lines).where("status = 'parsed'")
-    counts = side_counts(audit_view(parsed, spec, keep=["extract_id"]), spec, ["extract_id"])
+    # Rows outside the cohort lose their group rather than being filtered: a filter would parse each line once more
+    # for every column that it names.
+    counts_in = (F.col("status") == "parsed") & in_groups(spec) & known_outcome(spec)
+    view = ex.classify_lines(lines).select("extract_id", F.when(counts_in, F.col(spec.group)).alias(spec.group),
+                                           outcome_expr(spec).alias("y"), prediction_expr(spec).alias("p"))
+    counts = side_counts(view, spec, ["extract_id"])
     files = lines.groupBy("extract_id").agg(F.min("agency_id").alias("agency_id"), F.min("received_at").alias("received_at"))
     return files.join(counts, "extract_id", "left").na.fill(0, COUNTS).select(*UPLOADS_SCHEMA.names)
 
