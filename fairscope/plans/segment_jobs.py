@@ -256,7 +256,7 @@ LOCAL_MONTHLY_FAIRNESS_TREND_SQL = with_ctes(COHORT_CTE, _segment_sql(
 def charge_degree(col):
     """'F' (felony) or 'M' (misdemeanour) from the delivered degree text, whatever its case,
     spacing or class suffix ('f', ' M', '(F3)', '(M1)'); NULL for anything else."""
-    letter = F.regexp_extract(F.upper(col), r"([FM])", 1)
+    letter = F.regexp_extract(F.upper(col), r"^\s*\(?([FM])[0-9]*\)?\s*$", 1)
     return F.when(letter != "", letter)
 
 
@@ -268,7 +268,7 @@ def charge_degree_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CHARGE_DEGREE_REPORT_SQL = with_ctes(COHORT_CTE) + """,
-d AS (SELECT *, NULLIF(regexp_extract(upper(c_charge_degree), '([FM])', 1), '') AS charge_degree FROM cohort),
+d AS (SELECT *, NULLIF(regexp_extract(upper(c_charge_degree), '^\\s*\\(?([FM])[0-9]*\\)?\\s*$', 1), '') AS charge_degree FROM cohort),
 counts AS (
   SELECT race, charge_degree,
          count(*) FILTER (WHERE y = 0 AND p = 0) AS tn, count(*) FILTER (WHERE y = 0 AND p = 1) AS fp,

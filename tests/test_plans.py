@@ -2,7 +2,7 @@
 
 import pytest
 
-from fairscope.plans import audit_jobs, audit_runs, score_jobs
+from fairscope.plans import audit_jobs, audit_runs, score_jobs, segment_jobs
 from fairscope.sources.reports import read_written
 
 
@@ -107,3 +107,10 @@ def test_model_without_rows(spark, sf001):
     from fairscope.operators import model
     from fairscope.sources.tables import read_assessments
     assert model.coefficient_table(read_assessments(spark, sf001).limit(0)).count() == 0
+
+
+def test_only_whole_charge_degrees_count(spark):
+    texts = ["F", " m", "(F3)", "(M1)", "Infraction", "Municipal", "O", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.degree for r in rows.select("i", segment_jobs.charge_degree(rows.t).alias("degree")).collect()}
+    assert [got[i] for i in range(9)] == ["F", "M", "F", "M", None, None, None, None, None]
