@@ -2,16 +2,14 @@
 
 1. Each window of 50 words names one short phrase in it, the one with the smallest hash, by its content
    alone; phrases that several documents name are confirmed as recurring.
-2. Documents are dealt into shards.  Each shard compiles an Aho-Corasick automaton of the recurring phrases
-   it needs and streams its documents through it to locate every occurrence.
-3. Windows around located phrases are compared across shards: one that also starts in a document with a
-   smaller id is a repeat, and the words it covers are removed.
+2. Documents are dealt into shards.  Each shard is sent the recurring phrases that its documents name, compiles
+   them into an Aho-Corasick automaton and streams its documents through it to locate every occurrence.
+3. Only windows around located phrases are looked at.  They are compared across shards: one that also starts in
+   a document with a smaller id is a repeat, and the words it covers are removed.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -25,6 +23,7 @@ WINDOW = 50
 PHRASE = 8
 SHARD_BYTES = 8 << 20
 REACH = WINDOW - PHRASE + 1  # phrases in a window
+NO_PHRASE = np.uint64(2**64 - 1)
 
 
 def sliding(x: np.ndarray, width: int, best) -> np.ndarray:
@@ -36,15 +35,15 @@ def sliding(x: np.ndarray, width: int, best) -> np.ndarray:
     return x
 
 
-def named_phrases(words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, phrase hashes, and for each window that lies in one text its start and its named phrase."""
-    hashes = word_hashes(words)
-    phrases = window_hashes(hashes, PHRASE)
-    if len(hashes) < WINDOW:
-        return hashes, phrases, np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def window_starts(bounds: np.ndarray) -> np.ndarray:
+    """First word of each window that lies in one text."""
     counts = np.maximum(np.diff(bounds) - WINDOW + 1, 0)
-    starts = np.arange(counts.sum()) + np.repeat(bounds[:-1] - (np.cumsum(counts) - counts), counts)
-    return hashes, phrases, starts, sliding(phrases, REACH, np.minimum)[starts]
+    return np.arange(counts.sum()) + np.repeat(bounds[:-1] - (np.cumsum(counts) - counts), counts)
+
+
+def least_phrases(phrases: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The smallest of the phrases in each window."""
+    return sliding(phrases, REACH, np.minimum)[starts] if len(starts) else np.zeros(0, np.uint64)
 
 
 def runs_of(*columns: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,26 +78,26 @@ def row_batch(phrase, doc_id, text_id, start, length, windows=None) -> pa.Record
     return pa.RecordBatch.from_arrays([*numbers, pa.nulls(len(start), pa.binary()) if windows is None else windows], names=ROW)
 
 
-def locate(phrases: list[str], words: pa.Array, bounds: np.ndarray) -> np.ndarray:
-    """Index of the first word of every occurrence of the phrases in the texts."""
+def locate(phrases: dict[str, int], words: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """For each word of the texts, the number of the phrase that starts there, or NO_PHRASE."""
+    found = np.full(len(words), NO_PHRASE)
     if not phrases:
-        return np.zeros(0, np.int64)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for phrase in phrases:
-        automaton.add_word(f" {phrase} ")
+        return found
+    automaton = ahocorasick.Automaton()
+    for phrase, number in phrases.items():
+        automaton.add_word(f" {phrase} ", number)
     automaton.make_automaton()
     ends = np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
-    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), words), " ").to_pylist()
-    found = []
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), words), " ")
     for a, b, text in zip(bounds, bounds[1:], texts, strict=False):
         if b - a >= WINDOW:
-            at = np.fromiter((end for end, _ in automaton.iter(f" {text} ")), np.int64)
-            found.append(np.searchsorted(ends, at + (ends[a - 1] if a else 0)) - PHRASE + 1)
-    return np.concatenate(found) if found else np.zeros(0, np.int64)
+            hits = np.fromiter(automaton.iter(f" {text.as_py()} "), np.dtype([("end", np.int64), ("number", np.uint64)]))
+            found[np.searchsorted(ends, hits["end"] + (ends[a - 1] if a else 0)) - PHRASE + 1] = hits["number"]
+    return found
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the kept words, joined by single spaces) digested as ``kept_sha256``.
+    """``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the text that is left: its words joined by single spaces.
 
     Words stand between ASCII white space.  Null texts have none.  A row without ``doc_id`` is neither
     earlier nor later than others and keeps all its words; rows that share an id don't repeat each other.
@@ -111,29 +110,34 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def name(batches):
         for part in text_slices(batches, "text"):
             words, bounds = split_words(part.column("text"))
-            _, _, starts, named = named_phrases(words, bounds)
+            phrases, starts = window_hashes(word_hashes(words), PHRASE), window_starts(bounds)
+            named = least_phrases(phrases, starts)
             doc = np.searchsorted(bounds, starts, "right") - 1
             first, _ = runs_of(doc, named, follows=starts)
-            yield pa.RecordBatch.from_arrays([pa.array(named[first].view(np.int64)), part.column("doc_id").take(pa.array(doc[first]))], names=["phrase", "doc_id"])
+            numbers, at = np.unique(phrases, return_index=True)
+            at = at[np.searchsorted(numbers, named[first])]
+            spelled = pc.binary_join_element_wise(*(words.take(pa.array(at + k)) for k in range(PHRASE)), " ")
+            yield pa.RecordBatch.from_arrays([pa.array(named[first].view(np.int64)), part.column("doc_id").take(pa.array(doc[first])), spelled],
+                                             names=["phrase", "doc_id", "spelled"])
 
-    recurring = (docs.where("doc_id is not null").mapInArrow(name, "phrase bigint, doc_id bigint").withColumn("shard", shard)
-                 .groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.collect_set("shard").alias("shards"))
-                 .where("a < b").select(F.explode("shards").alias("shard"), "phrase"))
+    recurring = (docs.where("doc_id is not null").mapInArrow(name, "phrase bigint, doc_id bigint, spelled string").withColumn("shard", shard)
+                 .groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.first("spelled").alias("spelled"),
+                                        F.collect_set("shard").alias("shards"))
+                 .where("a < b").select(F.explode("shards").alias("shard"), "phrase", "spelled"))
 
     def windows(texts: pa.Table, known: pa.Table) -> pa.Table:
         texts = texts.filter(pc.is_valid(texts.column("doc_id"))).combine_chunks()
         if not texts.num_rows or not known.num_rows:
             return pa.Table.from_batches([row_batch([], [], [], [], [])])
         words, bounds = split_words(texts.column("text").chunk(0))
-        hashes, phrases, starts, named = named_phrases(words, bounds)
-        needed, at = np.unique(phrases, return_index=True)
-        at = at[np.isin(needed, known.column("phrase").to_numpy().view(np.uint64))]
-        spelled = pc.binary_join_element_wise(*(words.take(pa.array(at + k)) for k in range(PHRASE)), " ").to_pylist()
-        use = np.isin(named, phrases[np.minimum(np.unique(locate(spelled, words, bounds)), len(phrases) - 1)])
-        starts, named = starts[use], named[use]
+        phrases = dict(zip(known.column("spelled").to_pylist(), known.column("phrase").to_numpy().view(np.uint64).tolist(), strict=True))
+        # A window that recurs names a recurring phrase, which is then also the smallest of those located in it.
+        starts = window_starts(bounds)
+        named = least_phrases(locate(phrases, words, bounds), starts)
+        starts, named = starts[named != NO_PHRASE], named[named != NO_PHRASE]
         doc = np.searchsorted(bounds, starts, "right") - 1
         ids, text_ids = texts.column("doc_id").to_numpy(), word_hashes(texts.column("text").chunk(0).fill_null("")).view(np.int64)
-        window = window_hashes(hashes, WINDOW)[starts]
+        window = window_hashes(word_hashes(words), WINDOW)[starts]
         inner = starts - bounds[doc]
         # Repeats within the shard are settled here, so that a window leaves the shard for one document only.
         settled = later_copies(window, ids[doc])
@@ -185,15 +189,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(left.astype(np.int32)), words.filter(pa.array(kept))), " ")
         total = np.diff(bounds)
         return pa.table({"doc_id": texts.column("doc_id"), "n_words": pa.array(total), "n_removed": pa.array(total - np.diff(left)),
-                         "kept_sha256": pa.array([hashlib.sha256(x.as_buffer() or b"").hexdigest() for x in joined], pa.string())})
+                         "kept": joined})
 
-    dealt = docs.withColumn("shard", F.coalesce(shard, F.lit(0))).groupBy("shard")
+    dealt = docs.withColumn("shard", F.coalesce(shard, F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int"))).groupBy("shard")
     repeats = (dealt.cogroup(recurring.groupBy("shard")).applyInArrow(windows, ROW_TYPE)
                .repartition("phrase").sortWithinPartitions("phrase").mapInArrow(compare, "doc_id bigint, text_id bigint, start bigint, length bigint")
                .withColumn("shard", shard))
-    return dealt.cogroup(repeats.groupBy("shard")).applyInArrow(keep, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")
+    return dealt.cogroup(repeats.groupBy("shard")).applyInArrow(keep, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier one holds."""
-    return remove_repeats(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    left = remove_repeats(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
