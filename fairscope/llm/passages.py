@@ -46,6 +46,19 @@ def least_phrases(phrases: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return sliding(phrases, REACH, np.minimum)[starts] if len(starts) else np.zeros(0, np.uint64)
 
 
+def second_phrases(phrases: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The second smallest distinct phrase in each window (NO_PHRASE, if all are equal)."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    least, second, done = phrases, np.full(len(phrases), NO_PHRASE), 1
+    while done < REACH:
+        step = min(done, REACH - done)
+        a, b = least[:-step], least[step:]
+        second = np.minimum(np.minimum(second[:-step], second[step:]), np.where(a == b, NO_PHRASE, np.maximum(a, b)))
+        least, done = np.minimum(a, b), done + step
+    return second[starts]
+
+
 def runs_of(*columns: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and end index of stretches over which ``columns`` stay equal and ``follows`` grows by one."""
     if not len(follows):
@@ -131,13 +144,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             return pa.Table.from_batches([row_batch([], [], [], [], [])])
         words, bounds = split_words(texts.column("text").chunk(0))
         phrases = dict(zip(known.column("spelled").to_pylist(), known.column("phrase").to_numpy().view(np.uint64).tolist(), strict=True))
-        # A window that recurs names a recurring phrase, which is then also the smallest of those located in it.
-        starts = window_starts(bounds)
+        hashes, starts = word_hashes(words), window_starts(bounds)
+        every = window_hashes(hashes, PHRASE)
+        # A window that recurs names a recurring phrase, so the smallest phrase located in it is its smallest of all.
         named = least_phrases(locate(phrases, words, bounds), starts)
-        starts, named = starts[named != NO_PHRASE], named[named != NO_PHRASE]
+        use = named == least_phrases(every, starts)
+        # Copies of a window share their second phrase too; it deals out windows around a phrase that is very common.
+        named = (named ^ (second_phrases(every, starts) << np.uint64(1)))[use]
+        starts = starts[use]
         doc = np.searchsorted(bounds, starts, "right") - 1
         ids, text_ids = texts.column("doc_id").to_numpy(), word_hashes(texts.column("text").chunk(0).fill_null("")).view(np.int64)
-        window = window_hashes(word_hashes(words), WINDOW)[starts]
+        window = window_hashes(hashes, WINDOW)[starts]
         inner = starts - bounds[doc]
         # Repeats within the shard are settled here, so that a window leaves the shard for one document only.
         settled = later_copies(window, ids[doc])
