@@ -9,8 +9,9 @@ from fairscope.functions import high_risk
 from fairscope.operators import comparisons as cp
 from fairscope.operators import metrics as mt
 from fairscope.operators import neighbours as nb
-from fairscope.operators.cohort import FEATURE_COLUMNS, audit_view, encode_binary, filter_cohort, in_groups
+from fairscope.operators.cohort import FEATURE_COLUMNS, audit_view, encode_binary, filter_cohort, in_groups, outcome_expr
 from fairscope.operators.deliveries import dedupe_deliveries
+from fairscope.operators.group_calibration import calibrated_cells, calibration_gaps
 from fairscope.operators.subgroups import worst_subgroups
 from fairscope.plans.delivery_jobs import UPSERT_OUTCOME_UPDATES_SQL, current_screenings
 from fairscope.plans.sql_cohort import COHORT_CTE, with_ctes
@@ -91,6 +92,16 @@ def worst_off_subgroups(spark: SparkSession, base_dir: str) -> DataFrame:
     return worst_subgroups(negatives, attributes, high_risk(SPEC.score, SPEC.threshold) == 1)
 
 
+def subgroup_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far risks read from the score are off in overlapping subgroups, before and after correction, on a fifth of
+    the people held out."""
+    rows = filter_cohort(read_assessments(spark, base_dir), SPEC).withColumn("y", outcome_expr(SPEC))
+    attributes = {name: F.col(name) for name in ("race", "sex", "c_charge_degree")}
+    attributes["age"] = F.floor(F.col("age") / 10).cast("int") * 10
+    held_out = F.pmod(F.xxhash64("person_id"), F.lit(5)) == 0
+    return calibration_gaps(calibrated_cells(rows, attributes, SPEC.score, "y", held_out), list(attributes))
+
+
 def like_for_like_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much more often one race is flagged, overall and among people alike in sex, age, record and charge."""
     return cp.like_for_like_gap(audit_view(read_assessments(spark, base_dir), SPEC, keep=ALIKE), ALIKE, SPEC)
