@@ -21,7 +21,7 @@ from fairscope.streaming.runner import stream_root, table_stream
 
 def stream_confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-group confusion counts over streamed deliveries, latest delivery per screening."""
-    root = stream_root(spark, "confusion_counts", base_dir, "assessments")
+    root = stream_root(spark, "latest_confusion_counts", base_dir, "assessments")
     return ss.confusion_counts(table_stream(spark, base_dir, "assessments"), root)
 
 

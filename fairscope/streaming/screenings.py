@@ -2,12 +2,10 @@
 
 * ``confusion_counts``: per-group confusion counts where a later delivery of a
   screening replaces its earlier one.  A streaming aggregation keeps each
-  screening's latest delivery in the state store (``max`` over a struct led by
-  the delivery time).  Every batch it emits the screenings it touched; the
-  sink looks up their previous version in a change log partitioned by a hash
-  bucket of ``assessment_id`` (so the lookup reads only the buckets the batch
-  touches), and turns each replacement into -1 for the old cell and +1 for
-  the new one.  Running totals are the sum of these deltas.
+  screening's few versions, with the time of the batch that brought them.  So
+  every touched screening tells by itself which version it had before the
+  batch: a replacement takes 1 from the old cell and adds 1 to the new one, and
+  a batch costs the same however long the stream has run.
 * ``fairness_monitor``: per-agency selection-rate disparate impact and FPR gap
   from a streaming aggregation, with alert records when an agency leaves the
   fairness band.
@@ -29,20 +27,9 @@ from fairscope.streaming.runner import (
     BATCH, ensure_table, last_batch, latest_by_key, read_batches, run_available, write_batch,
 )
 
-DELTA_SCHEMA = T.StructType([
-    T.StructField("race", T.StringType()), T.StructField("cell", T.StringType()), T.StructField("delta", T.LongType()),
-])
-VERSION_SCHEMA = T.StructType([
-    T.StructField("assessment_id", T.LongType()), T.StructField("extracted_us", T.LongType()),
-    T.StructField("race", T.StringType()), T.StructField("cell", T.StringType()),
-    T.StructField("bucket", T.IntegerType()),
-])
 COUNTS_SCHEMA = T.StructType(
     [T.StructField("race", T.StringType())] + [T.StructField(c, T.LongType()) for c in [*CELLS, "n"]])
 
-# Hash buckets of the change log; a batch's lookup reads only the buckets it touches.
-LOG_BUCKETS = 64
-
 
 def cell_label(spec: AuditSpec = COMPAS_SPEC):
     """Name of the confusion cell of a row, NULL when the row is outside the audit cohort."""
@@ -54,78 +41,44 @@ def cell_label(spec: AuditSpec = COMPAS_SPEC):
     return expr
 
 
-def changed_versions(touched: DataFrame, log: DataFrame) -> DataFrame:
-    """Screenings whose latest delivery moved forward, with the version they replace (``old``).
+def cell_changes(touched: DataFrame) -> DataFrame:
+    """``race``, ``cell``, ``delta``: what a batch changes, given the versions (``seen``) of each screening it touched.
 
-    ``touched`` has the latest delivery of each screening seen in the batch,
-    ``log`` every earlier version written by previous batches; the join on
-    ``bucket`` lets Spark read only the log partitions of touched buckets.
+    A version that arrived at ``now`` is new.  The latest delivery counts; of several with one delivery time, the
+    greatest.
     """
-    keys = touched.select("bucket", "assessment_id")
-    previous = (log.join(keys, ["bucket", "assessment_id"])
-                .groupBy("assessment_id")
-                .agg(F.max(F.struct(BATCH, "extracted_us", "race", "cell")).alias("old")))
-    return (touched.join(previous, "assessment_id", "left")
-            .where(F.col("old").isNull() | (F.col("extracted_us") > F.col("old.extracted_us"))))
+    def latest(versions):
+        return F.array_max(F.transform(versions, lambda v: F.struct(v["extracted_us"], v["race"], v["cell"])))
 
+    old, new = latest(F.filter("seen", lambda v: v["arrived"] != F.col("now"))), latest(F.col("seen"))
+    moved = touched.select(old.alias("old"), new.alias("new")).where(~F.col("old").eqNullSafe(F.col("new")))
+    change = lambda c, by: F.struct(F.col(c)["race"].alias("race"), F.col(c)["cell"].alias("cell"), F.lit(by).cast("long").alias("delta"))
+    return (moved.select(F.explode(F.array(change("old", -1), change("new", 1))).alias("c")).select("c.*")
+            .where(F.col("cell").isNotNull()).groupBy("race", "cell").agg(F.sum("delta").alias("delta")))
 
-def cell_deltas(changed: DataFrame) -> DataFrame:
-    """-1 for each replaced version's cell, +1 for each new version's cell, summed per (race, cell)."""
-    minus = changed.where(F.col("old.cell").isNotNull()).select(
-        F.col("old.race").alias("race"), F.col("old.cell").alias("cell"), F.lit(-1).cast("long").alias("delta"))
-    plus = changed.where(F.col("cell").isNotNull()).select("race", "cell", F.lit(1).cast("long").alias("delta"))
-    return minus.unionByName(plus).groupBy("race", "cell").agg(F.sum("delta").alias("delta"))
 
-
-def confusion_counts(deliveries: DataFrame, root: str, spec: AuditSpec = COMPAS_SPEC,
-                     buckets: int = LOG_BUCKETS) -> DataFrame:
+def confusion_counts(deliveries: DataFrame, root: str, spec: AuditSpec = COMPAS_SPEC) -> DataFrame:
     """Run the latest-delivery confusion counts over a delivery stream; return the final counts.
 
     Running totals after every batch are written under ``root/counts``.
     """
-    spark = deliveries.sparkSession
-    deltas_path, counts_path, log_path = f"{root}/deltas", f"{root}/counts", f"{root}/versions"
-    ensure_table(spark, deltas_path, DELTA_SCHEMA)
+    spark, counts_path = deliveries.sparkSession, f"{root}/counts"
     ensure_table(spark, counts_path, COUNTS_SCHEMA)
-    (spark.createDataFrame([], VERSION_SCHEMA).withColumn(BATCH, F.lit(-1).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", BATCH).parquet(log_path))
-    latest = (deliveries
-              .select("assessment_id",
-                      F.struct(F.unix_micros("extracted_at").alias("extracted_us"),
-                               F.col(spec.group).alias("race"), cell_label(spec).alias("cell")).alias("v"))
-              .groupBy("assessment_id").agg(F.max("v").alias("v")))
+    # In a stream the current time is that of the batch, also when the batch is run again after a failure.
+    version = F.struct(F.current_timestamp().alias("arrived"), F.unix_micros("extracted_at").alias("extracted_us"),
+                       F.col(spec.group).alias("race"), cell_label(spec).alias("cell"))
+    versions = (deliveries.select("assessment_id", version.alias("v")).groupBy("assessment_id")
+                .agg(F.collect_set("v").alias("seen")).withColumn("now", F.current_timestamp()))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(
-            "assessment_id", "v.extracted_us", "v.race", "v.cell",
-            F.pmod(F.xxhash64("assessment_id"), F.lit(buckets)).cast("int").alias("bucket")).persist()
-        # At most ``buckets`` ids: listing them lets the log scan skip untouched bucket folders.
-        hit = [r[0] for r in touched.select("bucket").distinct().collect()]
-        log = (read_batches(spark, log_path, VERSION_SCHEMA)
-               .where(F.col("bucket").isin(hit) & F.col(BATCH).between(0, batch_id - 1)))
-        # The changed versions feed two writes; keep them for the sink's duration
-        # instead of running the batch twice.
-        changed = changed_versions(touched, log).persist()
-        try:
-            # Deltas first: the log is read only before this batch adds to it.
-            write_batch(cell_deltas(changed), deltas_path, batch_id)
-            (changed.select(*VERSION_SCHEMA.names).withColumn(BATCH, F.lit(batch_id).cast("long"))
-             .repartition("bucket")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket", BATCH).parquet(log_path))
-        finally:
-            changed.unpersist()
-            touched.unpersist()
-        upto = read_batches(spark, deltas_path, DELTA_SCHEMA).where(F.col(BATCH).between(0, batch_id))
-        totals = (upto.groupBy("race")
-                  .agg(*[F.coalesce(F.sum(F.when(F.col("cell") == c, F.col("delta"))), F.lit(0)).cast("long").alias(c)
-                         for c in CELLS])
-                  .withColumn("n", sum((F.col(c) for c in CELLS), F.lit(0)).cast("long")))
-        # Groups that emptied are written as zeros, so that this batch replaces the previous totals.
-        write_batch(totals, counts_path, batch_id)
-
-    run_available(latest.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
+        changes = cell_changes(batch).groupBy("race").agg(
+            *[F.coalesce(F.sum(F.when(F.col("cell") == c, F.col("delta"))), F.lit(0)).alias(c) for c in CELLS])
+        before = read_batches(spark, counts_path, COUNTS_SCHEMA).where((F.col(BATCH) == batch_id - 1) & (F.col(BATCH) >= 0))
+        totals = before.select("race", *CELLS).unionByName(changes).groupBy("race").agg(*[F.sum(c).alias(c) for c in CELLS])
+        # Groups that emptied are written as zeros, so that every batch has the totals of all groups.
+        write_batch(totals.withColumn("n", sum((F.col(c) for c in CELLS), F.lit(0))).select(*COUNTS_SCHEMA.names), counts_path, batch_id)
+
+    run_available(versions.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
     counts = read_batches(spark, counts_path, COUNTS_SCHEMA).where(F.col(BATCH) >= 0)
     return last_batch(counts).where(F.col("n") > 0)
 

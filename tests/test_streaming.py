@@ -70,6 +70,15 @@ def test_latest_delivery_counts_in_reverse_order(spark, data_root, tmp_path):
     assert_same_rows(got.toPandas(), batch_counts(spark, base).toPandas())
 
 
+def test_changes_come_from_the_versions_of_touched_screenings(spark):
+    rows = [(1, [(5, 10, "a", "tn")]), (2, [(4, 10, "a", "tn"), (5, 20, "b", "fp")]), (3, [(4, 20, "a", "tp"), (5, 10, "a", "fn")]),
+            (4, [(3, 10, "a", "tp"), (5, 20, None, None)]), (5, [(4, 10, "a", "fn"), (5, 10, "a", "fn")])]
+    touched = spark.createDataFrame([(i, seen, 5) for i, seen in rows],
+                                    "id int, seen array<struct<arrived: int, extracted_us: long, race: string, cell: string>>, now int")
+    got = {(r.race, r.cell): r.delta for r in ss.cell_changes(touched).collect()}
+    assert got == {("a", "tn"): 0, ("b", "fp"): 1, ("a", "tp"): -1}
+
+
 def test_outcome_upsert_any_order(spark, data_root, tmp_path):
     base = f"{data_root}/odd"
     src = str(tmp_path / "src")
