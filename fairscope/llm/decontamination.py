@@ -18,6 +18,8 @@ SPAN = 12
 #: Words compared on either side of a hit, and the share of compared words that must agree.
 MARGIN = 6
 MIN_SHARE = 0.75
+#: Seeds of one piece of a text; every seed carries its piece's words, so that long texts need no more memory than short ones.
+PIECE = 256
 #: Distinct seeds joined by broadcast in one pass over the documents (16 bytes each); more seeds take more passes.
 SEEDS_PER_PASS = 1_000_000
 
@@ -28,11 +30,16 @@ def words(text: Column) -> Column:
 
 
 def seeds(texts: DataFrame, *carried: str) -> DataFrame:
-    """One row per text position and mask: ``carried`` columns, ``words``, ``pos`` (from 0), ``seed``."""
+    """One row per text position and mask: ``carried`` columns, ``words`` of the piece around it, ``pos`` (from 0, in the piece), ``seed``."""
     split = texts.select(*carried, words(F.col("text")).alias("words")).where(F.size("words") >= SPAN)
-    hashed = split.select(*carried, "words", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    placed = hashed.select(*carried, "words", "hashes", F.posexplode("hashes").alias("pos", "first")).where(
-        F.col("pos") <= F.size("hashes") - SPAN)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SPAN, F.lit(0)), F.lit(PIECE))
+    split = split.select(*carried, F.explode(F.transform(starts, lambda start: F.struct(
+        F.least(start, F.lit(MARGIN)).alias("lead"),
+        F.slice("words", F.greatest(start - MARGIN, F.lit(0)) + 1, PIECE + SPAN + 2 * MARGIN).alias("words")))).alias("piece"))
+    split = split.select(*carried, "piece.lead", "piece.words")
+    hashed = split.select(*carried, "lead", "words", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    placed = hashed.select(*carried, "lead", "words", "hashes", F.posexplode("hashes").alias("pos", "first")).where(
+        (F.col("pos") >= F.col("lead")) & (F.col("pos") < F.col("lead") + PIECE) & (F.col("pos") <= F.size("hashes") - SPAN))
     masked = [F.xxhash64(F.lit(m), *(F.get("hashes", F.col("pos") + k) for k, bit in enumerate(mask) if bit == "1"))
               for m, mask in enumerate(MASKS)]
     return placed.select(*carried, "words", "pos", F.explode(F.array(*masked)).alias("seed"))
