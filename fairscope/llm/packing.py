@@ -87,9 +87,12 @@ class WordTokenizer:
         index, distinct = encoded(words)
         if len(self.known) > CACHED_WORDS:
             self.clear()
-        at = pc.index_in(distinct, value_set=self.known)
-        missing = pc.is_null(at).to_numpy(zero_copy_only=False)
-        at = pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        # The few words of these texts are the lookup table, not the many known ones: it takes far less memory.
+        place = pc.fill_null(pc.index_in(self.known, value_set=distinct), -1).to_numpy()
+        seen = np.flatnonzero(place >= 0)
+        at = np.full(len(distinct), -1, np.int32)
+        at[place[seen]] = seen
+        missing = at < 0
         if missing.any():
             start, new = len(self.known), distinct.filter(pa.array(missing))
             self.learn(new)
@@ -118,7 +121,7 @@ def combinations(bins: int) -> np.ndarray:
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """``x >= 0`` with the least ``|a x - b|`` (active-set method of Lawson and Hanson)."""
     x, active = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
-    square, right = a.T @ a + 1e-9 * np.eye(a.shape[1]), a.T @ b
+    right = a.T @ b
     for _ in range(3 * a.shape[0]):
         gain = np.where(active, -np.inf, a.T @ (b - a @ x))
         if gain.max() <= 1e-6 * max(1.0, b.max()):
@@ -126,7 +129,8 @@ def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         active[gain.argmax()] = True
         while True:
             solved = np.zeros_like(x)
-            solved[active] = np.linalg.solve(square[np.ix_(active, active)], right[active])
+            used = a[:, active]
+            solved[active] = np.linalg.solve(used.T @ used + 1e-9 * np.eye(used.shape[1]), right[active])
             bad = active & (solved <= 0)
             if not bad.any():
                 x = solved
@@ -229,12 +233,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, with_tokens: bool = Tru
             pieces = pieces[np.lexsort((pieces[:, 1], pieces[:, 0]))]
             doc, start, size, sequence, offset = pieces.T
             begin = (np.cumsum(lengths) - lengths)[doc] + start
-            raw = memoryview(ids.astype("<u4").tobytes())
+            raw = memoryview(ids.astype("<u4", copy=False)).cast("B")
             sums = np.fromiter((zlib.crc32(raw[4 * a:4 * (a + n)]) for a, n in zip(begin.tolist(), size.tolist(), strict=True)), np.int64, len(doc))
             columns = [doc_ids.take(pa.array(doc)), *map(pa.array, (start, size, sums, lengths[doc], sequence + next_id, offset))]
             next_id += int(sequence.max()) + 1
             if with_tokens:  # pieces cover the ids in their order
-                columns.append(pa.ListArray.from_arrays(pa.array(np.append(begin, len(ids)).astype(np.int32)), pa.array(ids.astype(np.int32))))
+                columns.append(pa.ListArray.from_arrays(pa.array(np.append(begin, len(ids)).astype(np.int32)), pa.array(ids.view(np.int32))))
             table = pa.Table.from_arrays(columns, names=schema.names)
             return table.to_batches(max_chunksize=2000)
 

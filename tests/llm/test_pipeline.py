@@ -2,7 +2,9 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as cp
 
@@ -63,3 +65,14 @@ def test_whole_run_and_empty_table(spark, corpus, tmp_path):
         spark.read.parquet(f"{corpus[0]}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
     corpus[1].limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert cp.run(spark, str(tmp_path)).count() == 0
+
+
+def test_workers_get_long_texts_in_small_batches(spark, corpus):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    long = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+    cp.pack(spark, long, corpus[0])
+    found = [r.bytes for r in long.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(found) > 30_000_000 and max(found) < cp.BATCH_BYTES + 100_000
